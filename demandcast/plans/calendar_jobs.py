@@ -117,3 +117,19 @@ def weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return (per_day.join(F.broadcast(overall), "segment")
             .select("segment", "weekday", "days", "mean_cases",
                     safe_ratio("mean_cases", "_mean").alias("share")))
+
+
+#: The jobs this module offers, by name.
+JOBS = [
+    "union_calendars",
+    "regional_only_dates",
+    "flag_holidays",
+    "calendar_parts",
+    "expand_date",
+    "simulate_weather",
+    "attach_covariates",
+    "minmax_scale",
+    "build_feature_table",
+    "holiday_effect",
+    "weekday_profile",
+]

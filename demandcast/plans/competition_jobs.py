@@ -85,3 +85,17 @@ def submission_activity_daily(spark: SparkSession, source_dir: str) -> DataFrame
 def approx_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate deciles of eligible public scores."""
     return approx.score_deciles(eligible_scores(spark, source_dir))
+
+
+#: The jobs this module offers, by name.
+JOBS = [
+    "validate_submissions",
+    "score_submissions",
+    "leaderboard_public",
+    "leaderboard_private",
+    "team_progress",
+    "consensus_forecast",
+    "duplicate_team_names",
+    "submission_activity_daily",
+    "approx_score_quantiles",
+]

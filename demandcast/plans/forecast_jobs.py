@@ -124,3 +124,21 @@ def backtest_weekday_baseline(spark: SparkSession, source_dir: str) -> DataFrame
     n = test.groupBy("segment").agg(F.count(F.lit(1)).alias("test_rows"))
     return n.join(m, "segment", "left").join(a, "segment", "left").select(
         "segment", "mape", "mae", "test_rows")
+
+
+#: The jobs this module offers, by name.
+JOBS = [
+    "read_horizon",
+    "build_horizon",
+    "label_score_period",
+    "weekday_mean_baseline",
+    "write_forecast_file",
+    "mape_by_segment",
+    "r2_score",
+    "mae_score",
+    "score_forecast",
+    "score_by_period",
+    "chronological_split",
+    "assign_folds",
+    "backtest_weekday_baseline",
+]

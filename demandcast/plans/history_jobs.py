@@ -106,3 +106,16 @@ def restatement_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unit-days restated with a different count, first and final versions."""
     valid = normalised_valid_rows(read_applications(spark, source_dir))
     return profile.restatements(valid)
+
+
+#: The jobs this module offers, by name.
+JOBS = [
+    "ingest_history",
+    "quarantine_history_rows",
+    "upsert_history_delivery",
+    "repair_history",
+    "build_daily_series",
+    "late_arrivals_report",
+    "duplicate_rows_report",
+    "restatement_conflicts",
+]

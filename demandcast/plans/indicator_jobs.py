@@ -52,3 +52,13 @@ def indicator_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Present and missing values and the latest value per series."""
     return ind.indicator_coverage({"state_product": state_product_long(spark, source_dir),
                                    "literacy": literacy_long(spark, source_dir)})
+
+
+#: The jobs this module offers, by name.
+JOBS = [
+    "load_state_product",
+    "load_literacy",
+    "state_name_reconcile",
+    "attach_state_indicators",
+    "indicator_coverage",
+]

@@ -145,3 +145,32 @@ def approx_daily_active_branches(spark: SparkSession, source_dir: str) -> DataFr
 def approx_case_count_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile per segment and state."""
     return approx.case_count_quantiles(clean_history(spark, source_dir))
+
+
+#: The jobs this module offers, by name.
+JOBS = [
+    "profile_history",
+    "distinct_values",
+    "branches_per_state",
+    "segment_summary",
+    "state_summary",
+    "state_summary_ordered",
+    "daily_peaks",
+    "monthly_coverage",
+    "first_days",
+    "branch_series",
+    "slice_month",
+    "slice_by_state",
+    "zone_daily_totals",
+    "state_monthly_totals",
+    "state_share_of_segment",
+    "top_branches_by_cases",
+    "branch_activity",
+    "series_gaps",
+    "zero_count_share",
+    "zone_rule_mismatches",
+    "branch_state_conflicts",
+    "approx_branch_count_per_state",
+    "approx_daily_active_branches",
+    "approx_case_count_quantiles",
+]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from demandcast.schemas import CLEAN_HISTORY
 
@@ -124,6 +125,10 @@ def repair_history(clean: DataFrame, zone_rules=ZONE_RULES,
 
 PARTITION_COLUMN = "application_month"
 
+#: The stored clean history: clean columns plus the partition column.
+STORED_SCHEMA = T.StructType([*CLEAN_HISTORY.fields,
+                              T.StructField(PARTITION_COLUMN, T.StringType())])
+
 
 def with_partition(df: DataFrame) -> DataFrame:
     """Add the storage partition of the clean history: the application month."""
@@ -146,7 +151,7 @@ def merge_delivery(spark, table_path: str, delivery: DataFrame) -> int:
     months = [r[0] for r in with_partition(delivery).select(PARTITION_COLUMN).distinct().collect()]
     if not months:
         return 0
-    stored = (spark.read.parquet(table_path)
+    stored = (spark.read.schema(STORED_SCHEMA).parquet(table_path)
               .where(F.col(PARTITION_COLUMN).isin(months))
               .select(*CLEAN_COLUMNS))
     merged = with_partition(keep_current_rows(stored.unionByName(delivery.select(*CLEAN_COLUMNS))))

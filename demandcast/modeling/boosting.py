@@ -99,9 +99,10 @@ def _grow(bins, residual, rows, cols, points, p: BoostParams) -> Tree:
         gl = np.cumsum(hg.reshape(n_cols, k, n_bins), axis=2)[:, :, :-1]
         hl = np.cumsum(hh.reshape(n_cols, k, n_bins), axis=2)[:, :, :-1]
         gr, hr = g_tot[None, :, None] - gl, h_tot[None, :, None] - hl
-        parent = (g_tot * g_tot / (h_tot + lam))[None, :, None]
-        gain = 0.5 * (gl * gl / (hl + lam) + gr * gr / (hr + lam) - parent)
-        allowed = (hl >= mcw) & (hr >= mcw)
+        allowed = (hl >= mcw) & (hr >= mcw) & (hl > 0) & (hr > 0)
+        parent = (g_tot * g_tot / np.maximum(h_tot + lam, 1e-12))[None, :, None]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = 0.5 * (gl * gl / (hl + lam) + gr * gr / (hr + lam) - parent)
         allowed &= np.arange(n_bins - 1)[None, None, :] < n_points[:, None, None]
         gain = np.where(allowed, gain, -np.inf)
         flat = gain.transpose(1, 0, 2).reshape(k, -1)

@@ -134,6 +134,34 @@ def _matrix(frame: pd.DataFrame, features: list[str]) -> np.ndarray:
     return frame[features].astype("float64").to_numpy(na_value=np.nan)
 
 
+#: Column numbering the tasks of a search, one partition each.
+TASK = "_task"
+
+
+def one_task_per_partition(work: DataFrame, group_cols: list[str]) -> DataFrame:
+    """``work`` laid out with each group in its own partition, heaviest first,
+    with the group's task number in column ``TASK``. Group by ``TASK`` and the
+    group columns, which the range layout already satisfies, so no further
+    shuffle is planned.
+
+    Hash partitioning of a few dozen groups into as many partitions puts
+    several groups in some partitions and none in others, and the fullest
+    partition then bounds the whole search. Each group gets a dense task
+    number instead, ordered by its cost (depth times the largest tree count,
+    so the longest fits are scheduled first), and a range repartition on that
+    number gives one group per partition. The numbering runs over the distinct
+    groups only, at most one row per task.
+    """
+    cost = F.col("max_depth") * F.array_max("tree_counts")
+    groups = (work.select(*group_cols, cost.alias("_cost")).distinct()
+              .groupBy(*group_cols).agg(F.max("_cost").alias("_cost")))
+    numbered = groups.withColumn(TASK, F.row_number().over(
+        Window.orderBy(F.desc("_cost"), *group_cols))).drop("_cost")
+    n_groups = max(1, numbered.count())
+    return (work.join(F.broadcast(numbered), group_cols)
+            .repartitionByRange(n_groups, TASK))
+
+
 def predict_in_tasks(work: DataFrame, group_cols: list[str], features: list[str],
                      label: str = "case_count", date: str = "application_date",
                      carry=()) -> DataFrame:
@@ -144,9 +172,8 @@ def predict_in_tasks(work: DataFrame, group_cols: list[str], features: list[str]
     ``PARAM_TYPES``, ``tree_counts``, ``date``, ``label``, ``features`` and the
     two flags. Returns group columns, ``date``, the ``carry`` columns of the
     scored rows, ``n_trees`` and ``prediction``. Rows are ordered by date
-    inside each task, so a fit never depends on partitioning. Each group is its own partition of an explicit
-    repartition, which adaptive execution leaves uncoalesced, so fits run in
-    parallel.
+    inside each task, so a fit never depends on partitioning. Each group is its
+    own partition (``one_task_per_partition``), so fits run in parallel.
     """
     carry = [c for c in carry if c not in group_cols and c != date]
     cols = list(dict.fromkeys([*group_cols, *PARAM_TYPES, "tree_counts", date, label, *carry,
@@ -173,8 +200,7 @@ def predict_in_tasks(work: DataFrame, group_cols: list[str], features: list[str]
             parts.append(part)
         return pd.concat(parts, ignore_index=True)
 
-    n_groups = max(1, work.select(*group_cols).distinct().count())
-    return (work.repartition(n_groups, *group_cols).groupBy(*group_cols)
+    return (one_task_per_partition(work, group_cols).groupBy(TASK, *group_cols)
             .applyInPandas(run, out_schema))
 
 
@@ -208,8 +234,8 @@ def fit_models(rows: DataFrame, tasks: DataFrame, features: list[str], keys=("se
             out[c] = first[c]
         return out[[f.name for f in out_schema.fields]]
 
-    n_groups = max(1, tasks.count())
-    return work.repartition(n_groups, *group_cols).groupBy(*group_cols).applyInPandas(run, out_schema)
+    return (one_task_per_partition(work, group_cols).groupBy(TASK, *group_cols)
+            .applyInPandas(run, out_schema))
 
 
 def predict_with_models(models: DataFrame, rows: DataFrame, features: list[str],

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.operators.joins import bounded_broadcast
-from demandcast.operators.ranking import global_row_number
+from demandcast.operators.ranking import global_row_number, group_median
 
 #: Last instant at which an upload counts for the leaderboard (UTC).
 COMPETITION_CLOSE = dt.datetime(2020, 1, 19, 23, 59, 59)
@@ -203,10 +203,14 @@ def team_progress(eligible_scores: DataFrame) -> DataFrame:
 
 def consensus(chosen: DataFrame, forecast_rows: DataFrame, horizon: DataFrame) -> DataFrame:
     """Per horizon id: how many chosen submissions predict it, their exact
-    median prediction and that median as a whole, non-negative count."""
+    median prediction and that median as a whole, non-negative count.
+
+    Chosen submissions are valid, so each predicts every id once with a finite
+    value. The median is rank-based (``ranking.group_median``), so one id's
+    predictions, one per team, are never gathered into one task."""
     rows = forecast_rows.join(chosen.select("submission_id"), "submission_id", "left_semi")
-    med = rows.groupBy("id").agg(F.count(F.lit(1)).alias("teams"),
-                                 F.median("case_count").cast("double").alias("median_prediction"))
+    med = group_median(rows, ["id"], "case_count", "submission_id",
+                       name="median_prediction", count_name="teams")
     out = horizon.select("id", "application_date", "segment").join(med, "id")
     return out.select("id", "application_date", "segment", "teams", "median_prediction",
                       F.greatest(F.rint("median_prediction"), F.lit(0.0)).cast("long").alias("case_count"))

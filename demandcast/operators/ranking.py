@@ -30,5 +30,30 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     return (numbered.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_part", "_local", "_offset"))
+
+
+def group_median(df: DataFrame, keys: list[str], value: str, tie: str,
+                 name: str = "median", count_name: str = "n") -> DataFrame:
+    """Exact median of ``value`` per ``keys`` group (the mean of the two middle
+    values when the count is even), and the group's count of non-null values.
+
+    A median aggregate holds a whole group in one task, which breaks once one
+    group carries millions of values. Here the rows are numbered in
+    ``(keys, value, tie)`` order by ``global_row_number``, whose range layout
+    splits a large group over many partitions; each group's first number and
+    count then locate its one or two middle rows, and only those are averaged.
+    ``tie`` must make the order total (a unique id within the group).
+    """
+    rows = df.where(F.col(value).isNotNull()).select(*keys, value, tie)
+    order = [*[F.col(k) for k in keys], F.col(value), F.col(tie)]
+    numbered = global_row_number(rows, order, "_rn")
+    bounds = numbered.groupBy(*keys).agg(F.min("_rn").alias("_start"),
+                                         F.count(F.lit(1)).alias(count_name))
+    low = F.col("_start") + F.floor((F.col(count_name) - 1) / 2)
+    high = F.col("_start") + F.floor(F.col(count_name) / 2)
+    middle = (numbered.join(bounds, keys)
+              .where((F.col("_rn") == low) | (F.col("_rn") == high)))
+    return middle.groupBy(*keys).agg(F.avg(F.col(value).cast("double")).alias(name),
+                                     F.first(count_name).alias(count_name))

@@ -34,8 +34,14 @@ def repaired_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    """National daily total per segment over the clean history, not written."""
-    return daily_totals(clean_history(spark, source_dir))
+    """National daily total per segment over the clean history.
+
+    The series has one row per day and segment however large the history, and
+    feature building reads it several times (holiday flags, weather draws,
+    scaling bounds). It is checkpointed to the shared checkpoint folder, so the
+    history is scanned and de-duplicated once and every later use reads the
+    small stored series."""
+    return daily_totals(clean_history(spark, source_dir)).checkpoint(eager=True)
 
 
 def write_clean_table(rows: DataFrame, path: str) -> DataFrame:

@@ -16,7 +16,6 @@ from demandcast.operators import metrics
 from demandcast.operators import series as ser
 from demandcast.operators import weather
 from demandcast.plans.calendar_jobs import FEATURE_COLUMNS, feature_rows, features
-from demandcast.plans.history_jobs import daily_series
 from demandcast.session import table_path
 from demandcast.sources import horizon as hz
 from demandcast.sources.tables import read_table, write_table
@@ -152,7 +151,8 @@ def random_search_cv(spark: SparkSession, source_dir: str, n_candidates: int = 1
 
 def horizon_features(spark: SparkSession, source_dir: str, history: DataFrame) -> DataFrame:
     """Features of the checked horizon, computed as for history rows; weather
-    is scaled with the history's per-segment minimum and maximum."""
+    is scaled with the per-segment minimum and maximum of the history's days
+    (``history`` needs only their date and segment)."""
     horizon = hz.read_horizon(spark, source_dir)
     holidays = read_table(spark, source_dir, "holidays")
     ranges = read_table(spark, source_dir, "weather_ranges")
@@ -176,7 +176,7 @@ def forecast_horizon(spark: SparkSession, source_dir: str) -> DataFrame:
                         F.array("n_trees").alias("tree_counts"))
     models = write_table(tuning.fit_models(rows, tasks, FEATURE_COLUMNS, KEYS, LABEL, DATE),
                          table_path(spark, "forecast_model", source_dir))
-    horizon = horizon_features(spark, source_dir, daily_series(spark, source_dir))
+    horizon = horizon_features(spark, source_dir, rows.select(DATE, "segment"))
     predicted = tuning.predict_with_models(models, horizon, FEATURE_COLUMNS, rows, KEYS, DATE,
                                            carry=("id",))
     forecast = predicted.select(

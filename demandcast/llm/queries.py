@@ -12,7 +12,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.llm import page_text, piece_sampling, quality_rules, secret_scan, token_counts
+from demandcast.llm import (
+    leaks, page_text, piece_sampling, quality_rules, repeated_spans, secret_scan, simhash, token_counts, toxicity,
+)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -48,3 +50,24 @@ def sample_document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
 def judge_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality figures of every document and whether it is kept."""
     return quality_rules.judge(table(spark, source_dir, "documents"))
+
+
+def group_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint and near-copy group of every document: shingles of four words, links
+    at up to four differing bits."""
+    return simhash.group_near_copies(table(spark, source_dir, "documents"), shingle_words=4, most_bits=4)
+
+
+def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier ones."""
+    return repeated_spans.remove_repeats(table(spark, source_dir, "documents"), length=50).drop("kept")
+
+
+def score_document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labelled ones."""
+    return toxicity.score_toxicity(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
+
+
+def find_benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the passage."""
+    return leaks.find_leaks(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _MAX_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 #: Bytes of rows that a Python task gets at once; one longer row comes alone.
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 8 << 20
 
 
 def bound_batches(spark: SparkSession, most: int = BATCH_BYTES) -> None:

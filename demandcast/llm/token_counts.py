@@ -10,6 +10,7 @@ very long run of letters, it is widened until one appears.
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
@@ -85,6 +86,8 @@ def count_long(tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int = OV
 
 
 def counter(tokenizer_json: str, chunk: int, overlap: int) -> Callable[[list[str]], list[int]]:
+    # Spark runs a task on each core; threads of the library's own would add memory, not speed.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()

@@ -101,41 +101,42 @@ def _vectors(items: pd.DataFrame, weights: np.ndarray, hasher: WindowHasher) ->
         buckets = _Words([text.encode()], hasher).buckets
         for at in range(0, max(1, len(buckets) - SPAN // 2), SPAN):
             own, times = np.unique(buckets[at:at + SPAN], return_counts=True)
+            own, times = own[weights[own] > 0], times[weights[own] > 0]
             values = times * weights[own]
             if norm := np.linalg.norm(values):
                 out.append((row, own, values / norm))
     return out
 
 
-def decompose(items: DataFrame, weights: np.ndarray, rank: int = RANK, rounds: int = 2, seed: int = 0) -> np.ndarray:
-    """An orthonormal basis, buckets by directions, of the space that the items' TF-IDF
-    vectors ``A`` span best: a randomised SVD. ``A'A`` is applied to random directions
-    in distributed passes; only matrices of the basis's size, which is bounded, are
-    brought together."""
-    basis = np.random.default_rng(seed).standard_normal((BUCKETS, rank)).astype(np.float32)
-    for _ in range(rounds):
+def decompose(items: DataFrame, used: np.ndarray, weights: np.ndarray, rank: int = RANK, rounds: int = 2,
+              seed: int = 0) -> np.ndarray:
+    """An orthonormal basis, a row for each bucket in ``used``, of the space that the items'
+    TF-IDF vectors ``A`` span best: a randomised SVD. ``A'A`` is applied to random
+    directions in distributed passes; only matrices of the basis's size, which is bounded
+    by the buckets, are brought together."""
+    basis = np.random.default_rng(seed).standard_normal((len(used), rank)).astype(np.float32)
+    for _ in range(rounds if len(used) else 0):
         def apply(batches: Iterator[pd.DataFrame], basis=basis) -> Iterator[pd.DataFrame]:
             hasher, total = WindowHasher(1 << 16), {}
             for batch in batches:
                 for _, own, values in _vectors(batch, weights, hasher):
-                    along = values @ basis[own]
-                    for bucket, value in zip(own, values):
-                        total[bucket] = total.get(bucket, 0) + value * along
+                    at = np.searchsorted(used, own)
+                    along = values @ basis[at]
+                    for place, value in zip(at, values):
+                        total[place] = total.get(place, 0) + value * along
             if total:
-                yield pd.DataFrame({"bucket": list(total), "row": list(total.values())})
+                yield pd.DataFrame({"place": list(total), "row": list(total.values())})
 
         def add(rows: pd.DataFrame) -> pd.DataFrame:
-            summed = rows.groupby("bucket")["row"].agg(lambda x: np.sum(np.stack(list(x)), axis=0))
-            return pd.DataFrame({"bucket": summed.index, "row": list(summed)})
-        parts = (items.select("text").mapInPandas(apply, "bucket long, row array<float>")
-                 .groupBy(F.col("bucket") % 64).applyInPandas(add, "bucket long, row array<float>").toPandas())
-        if not len(parts):
-            return np.zeros((BUCKETS, 1), dtype=np.float32)
-        used = parts["bucket"].to_numpy()
-        left, sizes, _ = np.linalg.svd(np.stack(parts["row"]), full_matrices=False)
-        left = left[:, sizes > 1e-6 * sizes[0]]
-        basis = np.zeros((BUCKETS, left.shape[1]), dtype=np.float32)
-        basis[used] = left
+            summed = rows.groupby("place")["row"].agg(lambda x: np.sum(np.stack(list(x)), axis=0))
+            return pd.DataFrame({"place": summed.index, "row": list(summed)})
+        parts = (items.select("text").mapInPandas(apply, "place long, row array<float>")
+                 .groupBy(F.col("place") % 64).applyInPandas(add, "place long, row array<float>").toPandas())
+        total = np.zeros_like(basis)
+        if len(parts):
+            total[parts["place"]] = np.stack(parts["row"])
+        left, sizes, _ = np.linalg.svd(total, full_matrices=False)
+        basis = left[:, sizes > 1e-6 * max(sizes[0], 1e-30)].astype(np.float32)
     return basis
 
 
@@ -154,17 +155,17 @@ def common_words(item: list[bytes], text: list[bytes]) -> int:
 class _Searcher:
     """Compares stretches of texts with a set of benchmark items."""
 
-    def __init__(self, items: pd.DataFrame, weights: np.ndarray, basis: np.ndarray, cosine: float, overlap: float):
+    def __init__(self, items: pd.DataFrame, used: np.ndarray, weights: np.ndarray, basis: np.ndarray, cosine: float,
+                 overlap: float):
         self.weights, self.cosine, self.overlap = weights, cosine, overlap
         self.hasher = WindowHasher(2 * _BYTES_AT_ONCE)
         self.ids, self.words = list(items["item_id"]), [split_words(t) for t in items["text"]]
         vectors = _vectors(items, weights, self.hasher)
         self.owner = np.array([row for row, _, _ in vectors])
-        self.known = np.flatnonzero(np.abs(basis).sum(axis=1) > 0)
         self.row = np.full(BUCKETS, -1, dtype=np.int32)
-        self.row[self.known] = np.arange(len(self.known))
-        self.latent = basis[self.known] * weights[self.known, None]
-        self.items = np.stack([v @ basis[own] for _, own, v in vectors]) if vectors else np.zeros((0, basis.shape[1]))
+        self.row[used] = np.arange(len(used))
+        self.latent = basis * weights[used, None]
+        self.items = np.stack([v @ basis[self.row[own]] for _, own, v in vectors]) if vectors else np.zeros((0, basis.shape[1]))
         self.items = self.items.astype(np.float32)
         own_size = np.linalg.norm(self.items, axis=1)
         self.items /= np.maximum(own_size, 1e-9)[:, None]
@@ -240,10 +241,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, overl
     found = None
     for block in range(blocks):
         own = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        basis, rows = decompose(own, weights), own.toPandas()
+        rows = own.toPandas()
+        words = _Words([t.encode() for t in rows["text"]] or [b""], WindowHasher(1 << 16)).buckets
+        used = np.unique(words[weights[words] > 0])
+        basis = decompose(own, used, weights)
 
-        def run(batches: Iterator[pa.RecordBatch], rows=rows, basis=basis) -> Iterator[pa.RecordBatch]:
-            searcher = _Searcher(rows, weights, basis, cosine, overlap)
+        def run(batches: Iterator[pa.RecordBatch], rows=rows, used=used, basis=basis) -> Iterator[pa.RecordBatch]:
+            searcher = _Searcher(rows, used, weights, basis, cosine, overlap)
             for batch in batches:
                 for ids, group in _groups(batch):
                     if hits := list(searcher.search(ids, group)):

@@ -34,8 +34,8 @@ DIGIT = 24
 #: Bytes hashed at once within a task.
 _SEGMENT = 1 << 20
 _RUNS = ("part int, docs array<long>, counts array<int>, digits array<int>, runs array<long>, "
-         "starts array<int>, sizes array<smallint>")
-_WINDOWS = "part int, docs array<long>, starts array<int>, sizes array<smallint>, windows array<long>"
+         "starts array<int>, sizes array<tinyint>")
+_WINDOWS = "part int, docs array<long>, starts array<int>, sizes array<tinyint>, windows array<long>"
 _SPANS = "doc_id long, start int, stop int, digit long"
 
 
@@ -75,10 +75,11 @@ def _runs_of(group: list[tuple[int, int, np.ndarray]], length: int, hasher: Wind
     least = sliding_min(hasher.hashes(prefix, slice(0, len(data) - DIGIT + 1), slice(DIGIT, len(data) + 1)), width)
     change = np.concatenate(([True], least[1:] != least[:-1]))
     change[begins[1:][begins[1:] < len(change)]] = True
-    # No run is longer than the digits allow in ordinary text, not even in periodic text.
+    # In periodic text a digit can last for long; such a run is cut, so that sizes stay small.
+    most = min(width, 127)
     first = np.flatnonzero(change)
     at = np.arange(len(change)) - np.repeat(first, np.diff(np.append(first, len(change))))
-    first = np.flatnonzero(at % width == 0)
+    first = np.flatnonzero(at % most == 0)
     stop = np.append(first[1:], len(change))
     piece = np.searchsorted(begins, first, side="right") - 1
     stop = np.minimum(stop, (begins + sizes)[piece] - length + 1)  # windows end within their piece
@@ -147,7 +148,7 @@ def _emit_runs(parts: int, length: int):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(own, pa.int32()), *_by_doc(part, docs, own), _lists(rest, cuts, pa.int32()),
                  _lists(whole[order].view(np.int64), cuts, pa.int64()), _lists(start, cuts, pa.int32()),
-                 _lists(size, cuts, pa.int16())],
+                 _lists(size, cuts, pa.int8())],
                 ["part", "docs", "counts", "digits", "runs", "starts", "sizes"])
     return run
 
@@ -206,7 +207,7 @@ def _emit_windows(parts: int, length: int):
             ends = np.concatenate(([0], np.cumsum(sizes)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(own, pa.int32()), _lists(np.array([x[1] for x in out]), cuts, pa.int64()),
-                 _lists(np.array([x[2] for x in out]), cuts, pa.int32()), _lists(sizes, cuts, pa.int16()),
+                 _lists(np.array([x[2] for x in out]), cuts, pa.int32()), _lists(sizes, cuts, pa.int8()),
                  _lists(np.concatenate([x[3] for x in out]).view(np.int64), ends[cuts], pa.int64())],
                 ["part", "docs", "starts", "sizes", "windows"])
     return run

@@ -205,7 +205,8 @@ class _Searcher:
         done = {}
         for block, item in sorted(found):
             length, begin = len(self.words[item]), block * BLOCK
-            for doc in range(*np.searchsorted(words.first, [begin, begin + SPAN], side="right") + (-1, 0)):
+            last = np.searchsorted(words.first[:-1], begin + SPAN)
+            for doc in range(np.searchsorted(words.first[:-1], begin, side="right") - 1, last):
                 low = max(words.first[doc], begin - length)
                 high = min(words.first[doc + 1], begin + SPAN + length)
                 own = words.between(low, high)

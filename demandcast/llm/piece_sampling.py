@@ -61,7 +61,10 @@ class PieceLattice:
                 by_length.setdefault(len(piece), []).append((self._hash(piece), i, weights[i]))
         for length, entries in by_length.items():
             entries.sort()
-            self._tables[length] = (np.array([e[0] for e in entries], dtype=np.uint64),
+            hashes = np.array([e[0] for e in entries], dtype=np.uint64)
+            maybe = np.zeros(1 << 18, dtype=bool)  # rules out most strings without a search
+            maybe[hashes >> np.uint64(46)] = True
+            self._tables[length] = (maybe, hashes,
                                     np.array([e[1] for e in entries], dtype=np.int32),
                                     np.array([e[2] for e in entries]))
 
@@ -89,8 +92,10 @@ class PieceLattice:
             if not len(at):
                 break
             here = at[lead[at]]
-            hashes, ids, weights = self._tables[length]
+            maybe, hashes, ids, weights = self._tables[length]
             mine = self._hasher.hashes(prefix, here, here + length)
+            hit = maybe[mine >> np.uint64(46)]
+            here, mine = here[hit], mine[hit]
             spot = np.minimum(np.searchsorted(hashes, mine), len(hashes) - 1)
             hit = hashes[spot] == mine
             here, spot = here[hit], spot[hit]
@@ -131,8 +136,8 @@ class PieceLattice:
         upto = summed[1:] - summed[begin[target]]  # shares of a node's pieces so far; the last is 1
         scale = target + np.minimum(upto, 1.0)
 
-        active = np.arange(len(which))
-        node = first[which + 1] - 1
+        active = np.argsort(which, kind="stable")  # equal words together: their nodes are then at hand
+        node = first[which[active] + 1] - 1
         steps = []
         while len(active):
             draw = mix(seeds[active] + np.uint64((len(steps) + 1) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))

@@ -79,3 +79,8 @@ def expanded_date_parts(c) -> dict[str, Column]:
         "is_year_start": d == year_begin,
         "elapsed": F.unix_date(d).cast("long") * F.lit(86400).cast("long"),
     }
+
+
+def utc_date(instant) -> Column:
+    """The UTC calendar date of a timestamp column, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))

@@ -3,7 +3,7 @@
 Spark distributes the fitting: every (series, candidate) group of the model
 table is one ``applyInPandas`` task, and the tuning jobs score, rank and store
 what the tasks return. This module is only the per-group arithmetic: a
-depth-wise tree learner over quantile bins, in NumPy.
+depth-wise tree learner in NumPy that weighs every possible split.
 
 Each boosting round fits a tree to the current residuals ``y - f(x)``; a leaf
 holds ``learning_rate * sum(residual) / (rows + reg_lambda)`` and a split is
@@ -31,7 +31,6 @@ class BoostParams:
     subsample: float = 1.0
     colsample: float = 1.0
     reg_lambda: float = 1.0
-    max_bins: int = 64
     seed: int = 50
 
 
@@ -57,28 +56,29 @@ class Tree:
             node = np.where(inner, np.where(go_left, self.left[node], self.right[node]), node)
 
 
-def split_points(x: np.ndarray, max_bins: int) -> list[np.ndarray]:
-    """Candidate thresholds per column: midpoints between distinct values, or
-    ``max_bins - 1`` quantiles when a column has more distinct values."""
+def split_points(x: np.ndarray) -> list[np.ndarray]:
+    """Candidate thresholds per column: the midpoints between its distinct values."""
     out = []
     for j in range(x.shape[1]):
         distinct = np.unique(x[:, j])
-        if len(distinct) <= max_bins:
-            out.append((distinct[:-1] + distinct[1:]) / 2.0)
-        else:
-            qs = np.quantile(x[:, j], np.arange(1, max_bins) / max_bins)
-            out.append(np.unique(qs))
+        out.append((distinct[:-1] + distinct[1:]) / 2.0)
     return out
 
 
 def _grow(bins, residual, rows, cols, points, p: BoostParams) -> Tree:
-    n_bins = p.max_bins
     feature, threshold, left, right, value = [-1], [0.0], [-1], [-1], [0.0]
     node_of = np.zeros(len(rows), dtype=np.int64)
     active = np.array([0])
     member = np.ones(len(rows), dtype=bool)
     lam, mcw = p.reg_lambda, p.min_child_weight
-    n_points = np.array([len(points[j]) for j in cols])
+    # Each column has its own stretch of the histogram, as long as its number of values.
+    sizes = np.array([len(points[j]) + 1 for j in cols])
+    stops = np.cumsum(sizes)
+    starts, width = stops - sizes, int(stops[-1])
+    column = np.repeat(np.arange(len(cols)), sizes)
+    places = bins[np.ix_(rows, cols)] + starts
+    is_split = np.ones(width, dtype=bool)
+    is_split[stops - 1] = False
     for depth in range(p.max_depth + 1):
         r = rows[member]
         g = residual[r]
@@ -92,22 +92,20 @@ def _grow(bins, residual, rows, cols, points, p: BoostParams) -> Tree:
                 value[nid] = leaf_value[i]
             break
         n_cols = len(cols)
-        keys = (np.arange(n_cols)[None, :] * k + compact[:, None]) * n_bins + bins[np.ix_(r, cols)]
-        size = n_cols * k * n_bins
-        hg = np.bincount(keys.ravel(), weights=np.repeat(g, n_cols), minlength=size)
-        hh = np.bincount(keys.ravel(), minlength=size).astype(float)
-        gl = np.cumsum(hg.reshape(n_cols, k, n_bins), axis=2)[:, :, :-1]
-        hl = np.cumsum(hh.reshape(n_cols, k, n_bins), axis=2)[:, :, :-1]
-        gr, hr = g_tot[None, :, None] - gl, h_tot[None, :, None] - hl
-        allowed = (hl >= mcw) & (hr >= mcw) & (hl > 0) & (hr > 0)
-        parent = (g_tot * g_tot / np.maximum(h_tot + lam, 1e-12))[None, :, None]
+        keys = (compact[:, None] * width + places[member]).ravel()
+        hg = np.bincount(keys, weights=np.repeat(g, n_cols), minlength=k * width).reshape(k, width)
+        hh = np.bincount(keys, minlength=k * width).reshape(k, width).astype(float)
+        # Every column's stretch sums to the node's total, so the sums before it are known.
+        gl = np.cumsum(hg, axis=1) - g_tot[:, None] * column
+        hl = np.cumsum(hh, axis=1) - h_tot[:, None] * column
+        gr, hr = g_tot[:, None] - gl, h_tot[:, None] - hl
+        allowed = (hl >= mcw) & (hr >= mcw) & (hl > 0) & (hr > 0) & is_split
+        parent = (g_tot * g_tot / np.maximum(h_tot + lam, 1e-12))[:, None]
         with np.errstate(divide="ignore", invalid="ignore"):
             gain = 0.5 * (gl * gl / (hl + lam) + gr * gr / (hr + lam) - parent)
-        allowed &= np.arange(n_bins - 1)[None, None, :] < n_points[:, None, None]
         gain = np.where(allowed, gain, -np.inf)
-        flat = gain.transpose(1, 0, 2).reshape(k, -1)
-        best = flat.argmax(axis=1)
-        best_gain = flat[np.arange(k), best]
+        best = gain.argmax(axis=1)
+        best_gain = gain[np.arange(k), best]
         splits = best_gain > max(p.gamma, 1e-12)
         next_active = []
         split_col = np.zeros(k, dtype=np.int64)
@@ -117,7 +115,8 @@ def _grow(bins, residual, rows, cols, points, p: BoostParams) -> Tree:
             if not splits[i]:
                 value[nid] = leaf_value[i]
                 continue
-            jj, b = divmod(int(best[i]), n_bins - 1)
+            jj = column[best[i]]
+            b = int(best[i] - starts[jj])
             split_col[i], split_bin[i], child[i] = cols[jj], b, len(feature)
             feature[nid], threshold[nid] = int(cols[jj]), float(points[cols[jj]][b])
             left[nid], right[nid] = child[i], child[i] + 1
@@ -151,7 +150,7 @@ def fit(x: np.ndarray, y: np.ndarray, p: BoostParams, score_x: np.ndarray | None
     y = np.asarray(y, dtype=float)
     n, n_features = x.shape
     rng = np.random.default_rng(p.seed)
-    points = split_points(x, p.max_bins)
+    points = split_points(x)
     bins = np.column_stack([np.searchsorted(points[j], x[:, j], side="left")
                             for j in range(n_features)]) if n_features else np.zeros((n, 0), int)
     base = float(y.mean()) if n else 0.0

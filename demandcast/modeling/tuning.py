@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 
 from demandcast.modeling import boosting
 from demandcast.modeling.boosting import BoostParams, Tree, fill_missing, fit, predict
-from demandcast.operators.joins import bounded_broadcast
 
 # The per-group functions travel with each task by value, so executors need
 # NumPy and pandas but not this package.
@@ -210,7 +209,7 @@ def fit_models(rows: DataFrame, tasks: DataFrame, features: list[str], keys=("se
     has one row per series, candidate and tree (``TREE_SCHEMA``)."""
     keys = list(keys)
     group_cols = [*keys, "candidate"]
-    work = rows.join(bounded_broadcast(tasks), keys)
+    work = rows.join(tasks, keys)
     work = work.select(*group_cols, *PARAM_TYPES, "tree_counts", date, label, *features)
     key_fields = [work.schema[c] for c in group_cols]
     out_schema = T.StructType([*key_fields, *TREE_SCHEMA.fields])

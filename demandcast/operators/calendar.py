@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.dates import calendar_parts, expanded_date_parts
-from demandcast.operators.joins import bounded_broadcast
 
-# Region codes whose holidays count as regional holidays (TN is listed twice in
-# the original list; repeats are harmless).
+# Region codes whose holidays count as regional holidays (TN is listed twice;
+# repeats are harmless).
 REGION_CODES = ["AS", "CG", "KA", "GJ", "BR", "RJ", "OD", "TN", "AP", "WB", "KL",
                 "HR", "MH", "MP", "UP", "UK", "TN"]
 
@@ -39,8 +38,7 @@ def regional_only_dates(holidays: DataFrame, regions=REGION_CODES) -> DataFrame:
 
 
 def _flag(df: DataFrame, dates: DataFrame, date: str, name: str) -> DataFrame:
-    marked = bounded_broadcast(dates.select(F.col(HOLIDAY_DATE).alias(date),
-                                            F.lit(1).alias(name)))
+    marked = dates.select(F.col(HOLIDAY_DATE).alias(date), F.lit(1).alias(name))
     return (df.join(marked, date, "left")
             .withColumn(name, F.coalesce(F.col(name), F.lit(0))))
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.operators.joins import bounded_broadcast
+from demandcast.functions.dates import utc_date
 from demandcast.operators.ranking import global_row_number, group_median
 
 #: Last instant at which an upload counts for the leaderboard (UTC).
@@ -63,7 +63,7 @@ def submission_checks(forecast_rows: DataFrame, dimension: DataFrame) -> DataFra
     shuffle is by submission id only, which also serves the second aggregation.
     """
     horizon_size = dimension.agg(F.count(F.lit(1)).alias("_horizon_size"))
-    dim = bounded_broadcast(dimension.withColumn("_known", F.lit(True)))
+    dim = dimension.withColumn("_known", F.lit(True))
     finite = ~(F.isnan("case_count") | (F.abs("case_count") == float("inf")))
     per_id = (forecast_rows.repartition("submission_id")
               .groupBy("submission_id", "id")
@@ -153,7 +153,7 @@ def public_leaderboard(scores: DataFrame, teams: DataFrame, close=COMPETITION_CL
     named = best.join(names, "team_id")
     ranked = global_row_number(named, [F.col("public_score"), F.col("submitted_at"),
                                        F.col("team_id")], "rank")
-    return ranked.select("rank", "team_id", "team_name", "submission_id", "public_score",
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "team_id", "team_name", "submission_id", "public_score",
                          "submissions", "submitted_at")
 
 
@@ -166,6 +166,7 @@ def private_leaderboard(public_board: DataFrame, scores: DataFrame) -> DataFrame
              .where(F.col("private_score").isNotNull()))
     ranked = global_row_number(final, [F.col("private_score"), F.col("submitted_at"),
                                        F.col("team_id")], "rank")
+    ranked = ranked.withColumn("rank", F.col("rank").cast("int"))
     return ranked.select("rank", "team_id", "team_name", "submission_id", "private_score",
                          "public_rank", (F.col("public_rank") - F.col("rank")).alias("rank_change"))
 
@@ -203,7 +204,8 @@ def team_progress(eligible_scores: DataFrame) -> DataFrame:
 
 def consensus(chosen: DataFrame, forecast_rows: DataFrame, horizon: DataFrame) -> DataFrame:
     """Per horizon id: how many chosen submissions predict it, their exact
-    median prediction and that median as a whole, non-negative count.
+    median prediction and that median as a whole, non-negative count. Without any
+    submission ``teams`` is 0 and the prediction is null.
 
     Chosen submissions are valid, so each predicts every id once with a finite
     value. The median is rank-based (``ranking.group_median``), so one id's
@@ -211,9 +213,10 @@ def consensus(chosen: DataFrame, forecast_rows: DataFrame, horizon: DataFrame) -
     rows = forecast_rows.join(chosen.select("submission_id"), "submission_id", "left_semi")
     med = group_median(rows, ["id"], "case_count", "submission_id",
                        name="median_prediction", count_name="teams")
-    out = horizon.select("id", "application_date", "segment").join(med, "id")
-    return out.select("id", "application_date", "segment", "teams", "median_prediction",
-                      F.greatest(F.rint("median_prediction"), F.lit(0.0)).cast("long").alias("case_count"))
+    out = horizon.select("id", "application_date", "segment").join(med, "id", "left")
+    count = F.greatest(F.rint("median_prediction"), F.lit(0.0)).cast("long")
+    return out.select("id", "application_date", "segment", F.coalesce("teams", F.lit(0).cast("long")).alias("teams"),
+                      "median_prediction", F.when(F.col("median_prediction").isNotNull(), count).alias("case_count"))
 
 
 def name_key(c) -> F.Column:
@@ -236,7 +239,7 @@ def activity_by_day(submissions: DataFrame, statuses: DataFrame,
                     close=COMPETITION_CLOSE) -> DataFrame:
     """Uploads, distinct teams, valid uploads and late uploads per UTC day."""
     joined = submissions.join(statuses.select("submission_id", "status"), "submission_id", "left")
-    return (joined.groupBy(F.to_date("submitted_at").alias("day"))
+    return (joined.groupBy(utc_date("submitted_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("submissions"),
                  F.count_distinct("team_id").alias("teams"),
                  F.count_if(F.col("status") == "valid").alias("valid"),

@@ -48,7 +48,7 @@ def keep_current_rows(rows: DataFrame) -> DataFrame:
                           F.col("_v.received_at").alias("received_at"))
 
 
-# Zone of each state, as the notebook's map assigns it. ORISSA's rule applies
+# The zone that each state belongs to. ORISSA's rule applies
 # to segment 2 only.
 ZONE_RULES = [
     ("DELHI", None, "NORTH"), ("HARYANA", None, "NORTH"), ("PUNJAB", None, "NORTH"),
@@ -136,26 +136,28 @@ def with_partition(df: DataFrame) -> DataFrame:
                                                          "yyyy-MM"))
 
 
-def merge_delivery(spark, table_path: str, delivery: DataFrame) -> int:
-    """Merge normalised valid ``delivery`` rows into the clean history stored
-    at ``table_path`` (Parquet, partitioned by application month) in place.
+#: The valid rows of every delivery, as stored: clean columns, month and delivery number.
+VERSIONS_SCHEMA = T.StructType([*STORED_SCHEMA.fields, T.StructField("delivery", T.LongType())])
 
-    Copy-on-write by partition: only the months the delivery touches are read,
-    merged with the unit-day rule and replaced through dynamic partition
-    overwrite; other months are not read or written. The merge is a max over
-    versions, so applying a delivery twice changes nothing. The merged rows are
-    checkpointed to the shared checkpoint folder before the overwrite, cutting
-    the lineage back to the files being replaced. Returns the number of months
+
+def merge_delivery(spark, table_path: str, versions_path: str, rows: DataFrame, delivery: int) -> list[str]:
+    """Merge the normalised valid ``rows`` of one delivery into the clean history at
+    ``table_path`` (Parquet, partitioned by application month); returns the months
     rewritten.
+
+    All valid rows are kept at ``versions_path`` by month and delivery number. The months
+    that a delivery touches are rebuilt from there and replaced; others are neither read
+    nor written. The clean table is never its own source, so a stop at any point loses
+    nothing: merging the same delivery again replaces its stored rows by equal ones and
+    rebuilds the same months in full.
     """
-    months = [r[0] for r in with_partition(delivery).select(PARTITION_COLUMN).distinct().collect()]
-    if not months:
-        return 0
-    stored = (spark.read.schema(STORED_SCHEMA).parquet(table_path)
-              .where(F.col(PARTITION_COLUMN).isin(months))
-              .select(*CLEAN_COLUMNS))
-    merged = with_partition(keep_current_rows(stored.unionByName(delivery.select(*CLEAN_COLUMNS))))
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION_COLUMN).parquet(table_path))
-    return len(months)
+    kept = with_partition(rows.select(*CLEAN_COLUMNS)).withColumn("delivery", F.lit(delivery).cast("long"))
+    (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION_COLUMN, "delivery").parquet(versions_path))
+    versions = spark.read.schema(VERSIONS_SCHEMA).parquet(versions_path)
+    months = [r[0] for r in versions.where(F.col("delivery") == delivery).select(PARTITION_COLUMN).distinct().collect()]
+    if months:
+        touched = versions.where(F.col(PARTITION_COLUMN).isin(months)).select(*CLEAN_COLUMNS)
+        (with_partition(keep_current_rows(touched)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COLUMN).parquet(table_path))
+    return months

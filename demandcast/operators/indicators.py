@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.operators.joins import bounded_broadcast
 
 # Indicator spellings that differ from the history's state names.
 STATE_ALIASES = {
@@ -70,8 +69,8 @@ def reconcile_names(sources: dict[str, DataFrame], history_states: DataFrame,
         part = df.select(F.lit(source).alias("source"),
                          F.upper(F.trim("state")).alias("name")).distinct()
         names = part if names is None else names.unionByName(part)
-    known = bounded_broadcast(history_states.select(F.upper(F.trim("state")).alias("canonical"))
-                              .distinct().withColumn("in_history", F.lit(True)))
+    known = (history_states.select(F.upper(F.trim("state")).alias("canonical"))
+             .distinct().withColumn("in_history", F.lit(True)))
     out = names.withColumn("canonical", canonical_state(F.col("name"), aliases))
     return (out.join(known, "canonical", "left")
             .select("source", "name", "canonical",
@@ -92,9 +91,9 @@ def attach_asof(rows: DataFrame, indicator: DataFrame, name: str,
     """Add ``name``: the indicator's latest non-null value for the row's state
     dated on or before the row's date; NULL when there is none.
 
-    The interval table is tiny (states x periods), so it is broadcast and the
-    as-of match is an equi-join on state with a range condition; the rows
-    never shuffle. Intervals do not overlap, so the row count is unchanged.
+    The as-of match is an equi-join on state with a range condition. The interval
+    table is tiny (states x periods), so Spark broadcasts it by its size and the
+    rows don't shuffle. Intervals do not overlap, so the row count is unchanged.
     """
     intervals = validity_intervals(indicator, aliases).select(
         F.col("state").alias("_state"), F.col("period_start").alias("_from"),
@@ -102,7 +101,7 @@ def attach_asof(rows: DataFrame, indicator: DataFrame, name: str,
     keyed = rows.withColumn("_key", canonical_state(F.col("state"), aliases))
     cond = ((keyed["_key"] == intervals["_state"]) & (keyed[date] >= intervals["_from"])
             & (intervals["_until"].isNull() | (keyed[date] < intervals["_until"])))
-    joined = keyed.join(bounded_broadcast(intervals), cond, "left")
+    joined = keyed.join(intervals, cond, "left")
     return joined.select(*rows.columns, name)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from demandcast.functions.dates import month_start
+from demandcast.functions.dates import month_start, utc_date
 from demandcast.functions.numeric import safe_ratio
 from demandcast.operators.history import identifies_unit, rule_zone, ZONE_RULES
 
@@ -203,7 +203,7 @@ def late_arrivals(valid_rows: DataFrame, late_days: int = 2) -> DataFrame:
     """Per segment and application month: rows, rows arriving ``late_days`` or
     more days after their date (UTC calendar dates), their share, and the
     largest lateness."""
-    lateness = F.datediff(F.to_date("received_at"), "application_date")
+    lateness = F.datediff(utc_date("received_at"), "application_date")
     out = (valid_rows.withColumns({"month": month_start("application_date"), "_late": lateness})
            .groupBy("segment", "month")
            .agg(F.count(F.lit(1)).alias("rows"),

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.numeric import hash_uniform, round_half_even
-from demandcast.operators.joins import bounded_broadcast
 
 WEATHER_NAMES = ("temperatures", "precipitation")
 
@@ -29,7 +28,7 @@ def simulate_weather(dates: DataFrame, ranges: DataFrame, seed: int = 0,
                           F.col("low").alias("_lo"), F.col("high").alias("_hi"))
                   .dropDuplicates(["_y", "_m"]))
         u = hash_uniform(F.lit(str(seed)), F.lit(name), F.date_format(date, "yyyy-MM-dd"))
-        out = (out.join(bounded_broadcast(bounds), ["_y", "_m"], "left")
+        out = (out.join(bounds, ["_y", "_m"], "left")
                .withColumn(name, round_half_even(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * u, 1))
                .drop("_lo", "_hi"))
     return out.select(date, *names)
@@ -44,7 +43,7 @@ def daily_weather(weather: DataFrame, names=WEATHER_NAMES,
 def attach_covariates(df: DataFrame, weather: DataFrame, names=WEATHER_NAMES,
                       date: str = "application_date") -> DataFrame:
     """Left-join per-date weather means; row count is unchanged."""
-    per_day = bounded_broadcast(daily_weather(weather, names, date))
+    per_day = daily_weather(weather, names, date)
     return df.join(per_day, date, "left").select(*df.columns, *names)
 
 

@@ -14,7 +14,7 @@ from demandcast.operators.competition import instant
 from demandcast.operators.series import daily_totals
 from demandcast.session import table_path
 from demandcast.sources.history import (
-    normalised_valid_rows, quarantined_rows, read_applications,
+    normalised_valid_rows, quarantined_rows, read_applications, read_applications_csv,
 )
 from demandcast.sources.tables import write_table
 
@@ -60,6 +60,16 @@ def ingest_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_clean_table(clean, table_path(spark, "clean_history", source_dir))
 
 
+def ingest_history_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """``ingest_history`` over a delivery of CSV files. Lines that are no rows are kept
+    apart in a table of their own."""
+    raw, malformed = read_applications_csv(spark, csv_path)
+    write_table(malformed, table_path(spark, "history_malformed_lines", csv_path))
+    write_table(quarantined_rows(raw), table_path(spark, "history_quarantine", csv_path))
+    return write_clean_table(hist.keep_current_rows(normalised_valid_rows(raw)),
+                             table_path(spark, "clean_history", csv_path))
+
+
 def quarantine_history_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw row failing validation with its first reason, written."""
     raw = read_applications(spark, source_dir)
@@ -77,12 +87,17 @@ def upsert_history_delivery(spark: SparkSession, source_dir: str,
     raw = read_applications(spark, source_dir)
     before = F.col("received_at") < instant(cutoff)
     path = table_path(spark, "clean_history_merged", source_dir)
-    write_clean_table(hist.keep_current_rows(normalised_valid_rows(raw.where(before))), path)
+    versions = table_path(spark, "history_versions", source_dir)
+    for table in (path, versions):  # start from empty tables, whatever an earlier run left
+        schema = hist.STORED_SCHEMA if table == path else hist.VERSIONS_SCHEMA
+        parts = [hist.PARTITION_COLUMN] if table == path else [hist.PARTITION_COLUMN, "delivery"]
+        spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(*parts).parquet(table)
+    hist.merge_delivery(spark, path, versions, normalised_valid_rows(raw.where(before)), 0)
     delivery = raw.where(~before)
     write_table(quarantined_rows(delivery),
                 table_path(spark, "delivery_quarantine", source_dir))
-    hist.merge_delivery(spark, path, normalised_valid_rows(delivery))
-    return spark.read.parquet(path).select(*hist.CLEAN_COLUMNS)
+    hist.merge_delivery(spark, path, versions, normalised_valid_rows(delivery), 1)
+    return spark.read.schema(hist.STORED_SCHEMA).parquet(path).select(*hist.CLEAN_COLUMNS)
 
 
 def repair_history(spark: SparkSession, source_dir: str) -> DataFrame:

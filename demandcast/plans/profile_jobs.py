@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from demandcast.operators import approx, profile
 from demandcast.operators.history import CLEAN_COLUMNS
-from demandcast.operators.series import first_rows, series_gaps as gaps, slice_by, slice_month as month_rows
+from demandcast.operators.series import (
+    daily_totals, first_rows, series_gaps as gaps, slice_by, slice_month as month_rows,
+)
 from demandcast.plans.history_jobs import clean_history, daily_series, repaired_history
 from demandcast.session import table_path
 from demandcast.sources.history import read_applications
@@ -77,7 +79,7 @@ def branch_series(spark: SparkSession, source_dir: str, state: str = "MAHARASHTR
 
 def slice_month(spark: SparkSession, source_dir: str, year: int = 2018, month: int = 10) -> DataFrame:
     """Daily-series rows of one calendar month, both segments."""
-    return month_rows(daily_series(spark, source_dir), year, month)
+    return daily_totals(month_rows(clean_history(spark, source_dir), year, month))
 
 
 def slice_by_state(spark: SparkSession, source_dir: str, state: str = "KARNATAKA",

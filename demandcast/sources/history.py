@@ -8,8 +8,11 @@ valid, never both.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from demandcast.functions.dates import parse_date_text
 from demandcast.schemas import APPLICATIONS
@@ -19,6 +22,7 @@ RAW_COLUMNS = [f.name for f in APPLICATIONS.fields]
 
 # Reasons, in the order they are checked.
 BAD_DATE, BAD_SEGMENT, BAD_COUNT, BAD_STATE = "bad_date", "bad_segment", "bad_count", "bad_state"
+BAD_LINE = "malformed_line"
 VALID_SEGMENTS = (1, 2)
 
 
@@ -27,6 +31,34 @@ def read_applications(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "applications")
 
 
+def read_applications_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The raw history from CSV files with a header, and the lines that are no rows.
+
+    Columns are found by name, wherever they stand. Fields are read as text and cast to
+    the declared types, nothing is inferred. A line with too few or too many fields, or
+    with text where a number or an instant belongs, comes back in the second result as
+    ``line, reason``. Fields may hold commas, doubled quotes and line breaks; an empty field
+    is null and ``""`` is empty text.
+    """
+    # Spark takes empty text for null unless it is read as something else; no field holds this.
+    empty = uuid.uuid4().hex
+    options = {"header": True, "multiLine": True, "escape": '"', "encoding": "UTF-8", "emptyValue": empty}
+    names = spark.read.options(**options).csv(path).columns
+    missing = set(RAW_COLUMNS) - set(names)
+    if missing:
+        raise ValueError(f"the history lacks the columns {sorted(missing)}")
+    text = T.StructType([T.StructField(n, T.StringType()) for n in [*names, BAD_LINE]])
+    rows = spark.read.options(columnNameOfCorruptRecord=BAD_LINE, **options).schema(text).csv(path)
+    rows = rows.withColumns({n: F.when(F.col(n) == empty, "").otherwise(F.col(n)) for n in names})
+    typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in APPLICATIONS.fields}
+    broken = F.col(BAD_LINE).isNotNull()
+    for name, value in typed.items():
+        broken |= F.col(name).isNotNull() & value.isNull()
+    line = F.coalesce(BAD_LINE, F.to_csv(F.struct(*names)))
+    return (rows.where(~broken).select(*[v.alias(n) for n, v in typed.items()]),
+            rows.where(broken).select(line.alias("line"), F.lit(BAD_LINE).alias("reason")))
+
+
 def rejection_reason() -> Column:
     """The first failed check of a raw history row, or NULL for a valid row."""
     return (F.when(parse_date_text("application_date").isNull(), F.lit(BAD_DATE))

@@ -5,10 +5,9 @@ rows, in any order relative to each other: a file's rows may land before or
 after its submissions row, and over several micro-batches. Both streams are
 unioned into one event stream and stored per (bucket, batch id), where the
 bucket is a hash of the submission id; a replayed batch overwrites its own
-partitions. After storing a batch, every submission in a bucket it touched is
-re-validated and re-scored from all of that bucket's stored rows, and those
-buckets of the results table are replaced; the leaderboard is then re-ranked
-from the results. Results are therefore a function of the stored input only,
+partitions. After storing a batch, the submissions it touched, and no others, are
+validated and scored from all their stored rows. Results are stored by batch id, and a
+submission's latest one counts; the leaderboard is then ranked again from them. Results are therefore a function of the stored input only,
 so a restart from the checkpoint neither loses nor double-counts an upload.
 """
 
@@ -33,7 +32,7 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("public_score", T.DoubleType()),
     T.StructField("private_score", T.DoubleType()),
     T.StructField("overall_score", T.DoubleType()),
-    T.StructField(BUCKET, T.IntegerType()),
+    T.StructField("batch_id", T.LongType()),
 ])
 
 LEADERBOARD_COLUMNS = ["rank", "team_id", "team_name", "submission_id", "public_score",
@@ -98,6 +97,7 @@ class LeaderboardSink:
         events = _with_bucket(batch, self.buckets).persist()
         try:
             touched = [r[0] for r in events.select(BUCKET).distinct().collect()]
+            changed = events.select("submission_id").distinct().checkpoint()
             if not touched:
                 return
             self._store(events, "submission", SUBMISSIONS, self.submissions_path, batch_id)
@@ -106,22 +106,25 @@ class LeaderboardSink:
             events.unpersist()
         in_touched = F.col(BUCKET).isin(touched)
         subs = (spark.read.schema(_stored_schema(SUBMISSIONS)).parquet(self.submissions_path)
-                .where(in_touched))
+                .where(in_touched).join(changed, "submission_id", "left_semi"))
         rows = (spark.read.schema(_stored_schema(FORECAST_ROWS)).parquet(self.rows_path)
-                .where(in_touched))
+                .where(in_touched).join(changed, "submission_id", "left_semi"))
         checks = comp.submission_checks(rows, self.dimension)
         status = comp.validate(subs, checks)
         scores = comp.score(subs, checks).drop("team_id", "submitted_at")
-        results = (subs.select("submission_id", "submitted_at", BUCKET)
+        results = (subs.select("submission_id", "submitted_at")
                    .join(status, "submission_id")
                    .join(scores, "submission_id", "left")
-                   .select(*RESULT_SCHEMA.names))
+                   .select(*RESULT_SCHEMA.names[:-1], F.lit(batch_id).cast("long").alias("batch_id")))
         (results.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.results_path))
+         .partitionBy("batch_id").parquet(self.results_path))
         self.refresh_leaderboard(spark)
 
     def results(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(RESULT_SCHEMA).parquet(self.results_path)
+        """The latest result of every submission."""
+        stored = spark.read.schema(RESULT_SCHEMA).parquet(self.results_path)
+        latest = F.max_by(F.struct(*stored.columns), "batch_id").alias("latest")
+        return stored.groupBy("submission_id").agg(latest).select("latest.*")
 
     def refresh_leaderboard(self, spark: SparkSession) -> None:
         valid = self.results(spark).where(F.col("status") == "valid")

@@ -19,7 +19,7 @@ def test_one_stump_finds_the_brute_force_best_split():
     x = rng.uniform(0, 10, size=(60, 2))
     y = np.where(x[:, 1] > 6.3, 40.0, 5.0) + rng.normal(0, 0.5, 60)
     base, trees, _ = fit(x, y, BoostParams(max_depth=1, learning_rate=1.0, n_trees=1,
-                                           reg_lambda=0.0, max_bins=256))
+                                           reg_lambda=0.0))
     best_sse, best = math.inf, None
     for j in range(2):
         for t in np.unique(x[:, j])[:-1]:

@@ -28,7 +28,7 @@ RANK = 256
 #: Documents are read in stretches of three blocks of this many words.
 BLOCK = 8
 SPAN = 3 * BLOCK
-#: Words more frequent than this carry no weight.
+#: Words more frequent than this carry little weight.
 COMMON = 1e-3
 #: Benchmark passages that are searched for in one pass over the corpus.
 AT_ONCE = 5_000
@@ -77,8 +77,8 @@ def _groups(batch: pa.RecordBatch) -> Iterator[tuple[list, list[bytes]]]:
 
 
 def word_weights(texts: DataFrame) -> np.ndarray:
-    """The weight of each bucket: how much rarer than ``COMMON`` its words are in the
-    whole corpus, in logarithms."""
+    """The inverse frequency of each bucket's words in the whole corpus, damped: near zero
+    for words much more frequent than ``COMMON``, above it logarithmic."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, total = WindowHasher(2 * _BYTES_AT_ONCE), np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
@@ -90,7 +90,7 @@ def word_weights(texts: DataFrame) -> np.ndarray:
     counts = np.zeros(BUCKETS)
     summed = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     counts[summed["bucket"]] = summed["n"]
-    return np.maximum(0.0, np.log(COMMON * max(1.0, counts.sum()) / np.maximum(counts, 0.5))).astype(np.float32)
+    return np.log1p(COMMON * max(1.0, counts.sum()) / np.maximum(counts, 0.5)).astype(np.float32)
 
 
 def _vectors(items: pd.DataFrame, weights: np.ndarray, hasher: WindowHasher) -> list[tuple[int, np.ndarray, np.ndarray]]:
@@ -101,7 +101,6 @@ def _vectors(items: pd.DataFrame, weights: np.ndarray, hasher: WindowHasher) ->
         buckets = _Words([text.encode()], hasher).buckets
         for at in range(0, max(1, len(buckets) - SPAN // 2), SPAN):
             own, times = np.unique(buckets[at:at + SPAN], return_counts=True)
-            own, times = own[weights[own] > 0], times[weights[own] > 0]
             values = times * weights[own]
             if norm := np.linalg.norm(values):
                 out.append((row, own, values / norm))
@@ -244,7 +243,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, overl
         own = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
         rows = own.toPandas()
         words = _Words([t.encode() for t in rows["text"]] or [b""], WindowHasher(1 << 16)).buckets
-        used = np.unique(words[weights[words] > 0])
+        used = np.unique(words)
         basis = decompose(own, used, weights)
 
         def run(batches: Iterator[pa.RecordBatch], rows=rows, used=used, basis=basis) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ from demandcast.llm.byte_windows import WindowHasher, mix
 
 _WORD = re.compile(r" *[^ ]+| +")
 #: Characters of text segmented at once within a task.
-_CHARS_AT_ONCE = 4 << 20
+_CHARS_AT_ONCE = 2 << 20
 
 
 class PieceLattice:

@@ -33,8 +33,11 @@ from demandcast.llm.byte_windows import WindowHasher, sliding_min
 DIGIT = 24
 #: Bytes hashed at once within a task.
 _SEGMENT = 1 << 20
-_RUNS = ("part int, docs array<long>, counts array<int>, digits array<int>, runs array<long>, "
-         "starts array<int>, sizes array<tinyint>")
+_RUNS = ("part int, docs array<long>, blocks array<int>, digits array<int>, runs array<long>, "
+         "starts array<smallint>, sizes array<tinyint>")
+#: Starts travel as places within blocks of this many bits. An entry of ``blocks`` has the
+#: number of the block and, in as many low bits, one less than the number of runs in it.
+_BLOCK_BITS = 15
 _WINDOWS = "part int, docs array<long>, starts array<int>, sizes array<tinyint>, windows array<long>"
 _SPANS = "doc_id long, start int, stop int, digit long"
 
@@ -106,13 +109,14 @@ def _lists(values: np.ndarray, cuts: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, kind))
 
 
-def _by_doc(part: np.ndarray, docs: np.ndarray, parts: np.ndarray):
-    """Documents and their number of rows within each part, for rows sorted by part and
-    document: both lists and where each part's begin."""
-    new = np.flatnonzero(np.concatenate(([True], (part[1:] != part[:-1]) | (docs[1:] != docs[:-1]))))
+def _by_block(part: np.ndarray, docs: np.ndarray, start: np.ndarray, parts: np.ndarray):
+    """Documents and blocks within each part, for rows sorted by part, document and start."""
+    block = start >> _BLOCK_BITS
+    new = np.flatnonzero(np.concatenate(([True], (part[1:] != part[:-1]) | (docs[1:] != docs[:-1])
+                                         | (block[1:] != block[:-1]))))
     counts = np.diff(np.append(new, len(docs)))
     cuts = np.append(np.searchsorted(part[new], parts), len(new))
-    return _lists(docs[new], cuts, pa.int64()), _lists(counts, cuts, pa.int32())
+    return _lists(docs[new], cuts, pa.int64()), _lists(block[new] << _BLOCK_BITS | counts - 1, cuts, pa.int32())
 
 
 def _spans(docs, start, stop, digit) -> pa.RecordBatch:
@@ -146,10 +150,10 @@ def _emit_runs(parts: int, length: int):
             own = np.unique(part)
             cuts = np.append(np.searchsorted(part, own), len(part))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(own, pa.int32()), *_by_doc(part, docs, own), _lists(rest, cuts, pa.int32()),
-                 _lists(whole[order].view(np.int64), cuts, pa.int64()), _lists(start, cuts, pa.int32()),
+                [pa.array(own, pa.int32()), *_by_block(part, docs, start, own), _lists(rest, cuts, pa.int32()),
+                 _lists(whole[order].view(np.int64), cuts, pa.int64()), _lists(start & (1 << _BLOCK_BITS) - 1, cuts, pa.int16()),
                  _lists(size, cuts, pa.int8())],
-                ["part", "docs", "counts", "digits", "runs", "starts", "sizes"])
+                ["part", "docs", "blocks", "digits", "runs", "starts", "sizes"])
     return run
 
 
@@ -165,11 +169,13 @@ def _compare_runs(parts: int, length: int):
     """First pass, after the shuffle: settle equal runs, and pass on those that only
     share their digit with another document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _gather(batches, ["docs", "counts", "digits", "runs", "starts", "sizes"])
+        rows = _gather(batches, ["docs", "blocks", "digits", "runs", "starts", "sizes"])
         if rows is None:
             return
-        docs = np.repeat(rows["docs"], rows["counts"])
-        start, size, digit = rows["starts"], rows["sizes"].astype(np.int32), rows["digits"]
+        block, counts = rows["blocks"] >> _BLOCK_BITS, (rows["blocks"] & (1 << _BLOCK_BITS) - 1) + 1
+        docs = np.repeat(rows["docs"], counts)
+        start = (np.repeat(block, counts) << _BLOCK_BITS) + rows["starts"]
+        size, digit = rows["sizes"].astype(np.int32), rows["digits"]
         settled = size < 0
         open_ = np.flatnonzero(~settled)
         settled[open_] = _after_first(rows["runs"][open_], docs[open_])

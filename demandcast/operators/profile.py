@@ -79,13 +79,22 @@ def branches_per_state(df: DataFrame) -> DataFrame:
 def segment_summary(df: DataFrame) -> DataFrame:
     """Per segment: rows, mean, exact median (interpolated), min and max.
 
-    The exact median keeps one counter per distinct value and group, which
-    suits small integer counts.
+    Rows are first counted per distinct value, map-side, so a segment holding most of
+    the history still reaches its task as one row per value. The running count over
+    the values then finds the one or two middle ranks.
     """
-    return df.groupBy("segment").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg("case_count").alias("mean"),
-        F.median("case_count").cast("double").alias("median"),
+    value = F.col("case_count")
+    counts = (df.groupBy("segment", "case_count").agg(F.count(F.lit(1)).alias("_rows"))
+              .withColumn("_n", F.when(value.isNotNull(), F.col("_rows")).otherwise(0)))
+    ordered = Window.partitionBy("segment").orderBy("case_count")
+    whole = Window.partitionBy("segment")
+    ranked = counts.select("*", F.sum("_n").over(ordered).alias("_upto"), F.sum("_n").over(whole).alias("_all"))
+    low = F.min(F.when(F.col("_upto") * 2 >= F.col("_all"), value))
+    high = F.min(F.when(F.col("_upto") * 2 > F.col("_all"), value))
+    return ranked.groupBy("segment").agg(
+        F.sum("_rows").alias("rows"),
+        F.try_divide(F.sum(value.cast("double") * F.col("_n")), F.sum("_n")).alias("mean"),
+        ((low + high) / 2).cast("double").alias("median"),
         F.min("case_count").alias("min_count"),
         F.max("case_count").alias("max_count"))
 
@@ -127,18 +136,14 @@ def branch_activity(df: DataFrame) -> DataFrame:
     """Per branch (state, branch_id) of segment 1: first and last day, active,
     span, missing and all-zero days, total cases.
 
-    Rows collapse to one per branch and day first (partial aggregation), then
-    to one per branch.
+    ``df`` is the clean history, which holds one row per branch and day.
     """
-    days = (df.where((F.col("segment") == 1) & has_branch())
-            .groupBy("state", "branch_id", "application_date")
-            .agg(F.sum("case_count").alias("_cases"), F.max("case_count").alias("_peak")))
-    out = days.groupBy("state", "branch_id").agg(
+    out = df.where((F.col("segment") == 1) & has_branch()).groupBy("state", "branch_id").agg(
         F.min("application_date").alias("first_date"),
         F.max("application_date").alias("last_date"),
         F.count(F.lit(1)).cast("int").alias("active_days"),
-        F.sum("_cases").alias("total_cases"),
-        F.count_if(F.col("_peak") == 0).cast("int").alias("zero_days"))
+        F.sum("case_count").alias("total_cases"),
+        F.count_if(F.col("case_count") == 0).cast("int").alias("zero_days"))
     span = (F.datediff("last_date", "first_date") + 1).cast("int")
     return out.select("state", "branch_id", "first_date", "last_date", "active_days",
                       span.alias("span_days"), (span - F.col("active_days")).alias("missing_days"),
@@ -160,15 +165,16 @@ def zone_daily_totals(df: DataFrame) -> DataFrame:
 
 def state_monthly_totals(df: DataFrame) -> DataFrame:
     """Cases, reporting days and distinct real branches per state, segment and
-    month. Day-level rows are formed first so the distinct counts work on
-    pre-aggregated input."""
-    per_day = (df.withColumn("month", month_start("application_date"))
-               .groupBy("state", "segment", "month", "application_date", "branch_id")
-               .agg(F.sum("case_count").alias("_cases")))
-    return per_day.groupBy("state", "segment", "month").agg(
+    month. One row per branch and month is formed first; it keeps its days as the
+    bits of one number, so counting days needs no distinct rows."""
+    branches = (df.withColumn("month", month_start("application_date"))
+                .groupBy("state", "segment", "month", "branch_id")
+                .agg(F.sum("case_count").alias("_cases"),
+                     F.bit_or(F.expr("shiftleft(1L, day(application_date))")).alias("_days")))
+    return branches.groupBy("state", "segment", "month").agg(
         F.sum("_cases").alias("case_count"),
-        F.count_distinct("application_date").alias("days"),
-        F.count_distinct(F.when(has_branch(), F.col("branch_id"))).alias("branches"))
+        F.bit_count(F.bit_or("_days")).cast("long").alias("days"),
+        F.count_if(has_branch()).alias("branches"))
 
 
 def state_share_of_segment(df: DataFrame) -> DataFrame:

@@ -5,33 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: ``monotonically_increasing_id`` keeps the row's place in its partition in so many bits.
+_PLACE_BITS = 33
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
                       partitions: int | None = None) -> DataFrame:
     """Number all rows 1, 2, 3 ... in ``order`` (which must be total, i.e. end
     in a unique key) without a single-partition window.
 
-    Rows are range-partitioned on the order keys, so every row of partition
-    ``p`` precedes every row of partition ``p + 1``. Each partition numbers its
-    own rows; the per-partition row counts (one small row per partition) give
-    each partition its starting offset through a running sum, broadcast back.
-    Needs ``spark.checkpoint.dir``.
+    Rows are range-partitioned on the order keys and sorted within partitions, so
+    every row of partition ``p`` precedes every row of partition ``p + 1``, and
+    Spark's increasing ids hold both a row's partition and its place there. The row
+    counts (one small row per partition) give each partition its starting offset
+    through a running sum, broadcast back. Needs ``spark.checkpoint.dir``.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The partition id is only stable once stored: checkpointing to the shared
-    # checkpoint folder makes both uses below see the same assignment.
-    ranged = (df.repartitionByRange(n, *order)
-              .withColumn("_part", F.spark_partition_id())
+    # Ids are only stable once stored: checkpointing to the shared checkpoint folder
+    # makes both uses below see the same ones.
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_id", F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    local = Window.partitionBy("_part").orderBy(*order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
-    sizes = numbered.groupBy("_part").agg(F.max("_local").alias("_size"))
+    numbered = ranged.select("*", F.shiftright("_id", _PLACE_BITS).alias("_part"),
+                             F.col("_id").bitwiseAND((1 << _PLACE_BITS) - 1).alias("_place"))
+    sizes = numbered.groupBy("_part").agg((F.max("_place") + 1).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     return (numbered.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_part", "_local", "_offset"))
+            .withColumn(name, F.col("_offset") + F.col("_place") + 1)
+            .drop("_id", "_part", "_place", "_offset"))
 
 
 def group_median(df: DataFrame, keys: list[str], value: str, tie: str,

@@ -48,10 +48,11 @@ def leaderboard_public(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def leaderboard_private(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The final leaderboard by private score, written."""
-    stored = write_table(public_board(spark, source_dir),
-                         table_path(spark, "leaderboard_public_full", source_dir))
-    board = comp.private_leaderboard(stored, scores(spark, source_dir))
+    """The final leaderboard by private score, written. Both boards read one stored
+    set of scores."""
+    scored = scores(spark, source_dir).checkpoint()
+    public = comp.public_leaderboard(scored, read_table(spark, source_dir, "teams"))
+    board = comp.private_leaderboard(public, scored)
     return write_table(board, table_path(spark, "leaderboard_private", source_dir))
 
 

@@ -67,9 +67,11 @@ def first_days(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
 def branch_series(spark: SparkSession, source_dir: str, state: str = "MAHARASHTRA",
                   smallest: int = 3) -> DataFrame:
     """Dated counts of one state's segment-1 rows for branch 0 (missing ids)
-    and its ``smallest`` lowest positive branch ids."""
+    and its ``smallest`` lowest positive branch ids. The state's rows are stored once,
+    to be read both for choosing the branches and for their series."""
     rows = (slice_by(clean_history(spark, source_dir), segment=1, state=state)
-            .withColumn("branch_id", F.coalesce(F.col("branch_id"), F.lit(0).cast("long"))))
+            .select("application_date", F.coalesce("branch_id", F.lit(0).cast("long")).alias("branch_id"), "case_count")
+            .checkpoint())
     chosen = (rows.where(F.col("branch_id") > 0).select("branch_id").distinct()
               .orderBy("branch_id").limit(smallest)
               .unionByName(rows.sparkSession.range(1).select(F.lit(0).cast("long").alias("branch_id"))))

@@ -1,31 +1,5 @@
 -- Five contiguous folds over each segment's training rows.
-WITH valid AS (
-    SELECT CAST(try_strptime(trim(application_date), '%Y-%m-%d') AS DATE) AS application_date,
-           segment, branch_id, upper(trim(state)) AS state, upper(trim(zone)) AS zone,
-           case_count, received_at
-    FROM applications
-    WHERE regexp_matches(trim(application_date), '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
-      AND try_strptime(trim(application_date), '%Y-%m-%d') IS NOT NULL
-      AND segment IN (1, 2)
-      AND case_count IS NOT NULL AND case_count >= 0
-      AND state IS NOT NULL AND trim(state) <> ''
-),
-versions AS (
-    SELECT *, (segment = 2 OR coalesce(branch_id, 0) <> 0) AS keyed FROM (SELECT DISTINCT * FROM valid)
-),
-ranked AS (
-    SELECT *, row_number() OVER (
-        PARTITION BY application_date, segment, state, branch_id,
-                     CASE WHEN keyed THEN NULL ELSE case_count END,
-                     CASE WHEN keyed THEN NULL ELSE received_at END,
-                     CASE WHEN keyed THEN NULL ELSE zone END
-        ORDER BY received_at DESC, case_count DESC, zone DESC NULLS LAST) AS version_rank
-    FROM versions
-),
-clean AS (
-    SELECT application_date, segment, branch_id, state, zone, case_count, received_at
-    FROM ranked WHERE version_rank = 1
-),
+WITH {clean_history},
 daily AS (
     SELECT application_date, segment, CAST(sum(case_count) AS BIGINT) AS case_count
     FROM clean GROUP BY application_date, segment

@@ -1,58 +1,6 @@
 -- Repaired segment-1 branch ids seen in two or more states.
-WITH valid AS (
-    SELECT CAST(try_strptime(trim(application_date), '%Y-%m-%d') AS DATE) AS application_date,
-           segment, branch_id, upper(trim(state)) AS state, upper(trim(zone)) AS zone,
-           case_count, received_at
-    FROM applications
-    WHERE regexp_matches(trim(application_date), '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
-      AND try_strptime(trim(application_date), '%Y-%m-%d') IS NOT NULL
-      AND segment IN (1, 2)
-      AND case_count IS NOT NULL AND case_count >= 0
-      AND state IS NOT NULL AND trim(state) <> ''
-),
-versions AS (
-    SELECT *, (segment = 2 OR coalesce(branch_id, 0) <> 0) AS keyed FROM (SELECT DISTINCT * FROM valid)
-),
-ranked AS (
-    SELECT *, row_number() OVER (
-        PARTITION BY application_date, segment, state, branch_id,
-                     CASE WHEN keyed THEN NULL ELSE case_count END,
-                     CASE WHEN keyed THEN NULL ELSE received_at END,
-                     CASE WHEN keyed THEN NULL ELSE zone END
-        ORDER BY received_at DESC, case_count DESC, zone DESC NULLS LAST) AS version_rank
-    FROM versions
-),
-clean AS (
-    SELECT application_date, segment, branch_id, state, zone, case_count, received_at
-    FROM ranked WHERE version_rank = 1
-),
-zone_rules(state, segment, zone) AS (VALUES
-    ('DELHI', NULL, 'NORTH'), ('HARYANA', NULL, 'NORTH'), ('PUNJAB', NULL, 'NORTH'),
-    ('UTTAR PRADESH', NULL, 'NORTH'), ('UTTARAKHAND', NULL, 'NORTH'),
-    ('ASSAM', NULL, 'EAST'), ('BIHAR', NULL, 'EAST'), ('JHARKHAND', NULL, 'EAST'),
-    ('TRIPURA', NULL, 'EAST'), ('WEST BENGAL', NULL, 'EAST'),
-    ('ANDHRA PRADESH', NULL, 'SOUTH'), ('KARNATAKA', NULL, 'SOUTH'), ('KERALA', NULL, 'SOUTH'),
-    ('TAMIL NADU', NULL, 'SOUTH'), ('TELANGANA', NULL, 'SOUTH'), ('ORISSA', 2, 'SOUTH'),
-    ('GUJARAT', NULL, 'WEST'), ('MAHARASHTRA', NULL, 'WEST'),
-    ('CHHATTISGARH', NULL, 'CENTRAL'), ('MADHYA PRADESH', NULL, 'CENTRAL')
-),
-surrogates(state, branch_id) AS (VALUES
-    ('ASSAM', 256), ('BIHAR', 218), ('CHHATTISGARH', 86), ('GUJARAT', 275),
-    ('HARYANA', 276), ('JHARKHAND', 106), ('KARNATAKA', 122), ('KERALA', 83),
-    ('MADHYA PRADESH', 148), ('MAHARASHTRA', 252), ('ORISSA', 166), ('PUNJAB', 274),
-    ('TAMIL NADU', 272), ('TRIPURA', 252), ('UTTAR PRADESH', 273), ('WEST BENGAL', 44)
-),
-repaired AS (
-    SELECT c.application_date, c.segment,
-           CASE WHEN coalesce(c.branch_id, 0) = 0 THEN CAST(coalesce(s.branch_id, 0) AS BIGINT)
-                ELSE c.branch_id END AS branch_id,
-           c.state,
-           coalesce((SELECT z.zone FROM zone_rules z
-                     WHERE z.state = c.state AND (z.segment IS NULL OR z.segment = c.segment)
-                     ORDER BY z.segment NULLS LAST LIMIT 1), c.zone) AS zone,
-           c.case_count, c.received_at
-    FROM clean c LEFT JOIN surrogates s ON s.state = c.state
-),
+WITH {clean_history},
+{repairs},
 p AS (SELECT branch_id, state, count(*) AS n FROM repaired WHERE segment = 1 AND branch_id <> 0
       GROUP BY branch_id, state)
 SELECT branch_id, list(state ORDER BY state COLLATE C) AS states, sum(n)::BIGINT AS rows

@@ -39,7 +39,8 @@ _RUNS = ("part int, docs array<long>, blocks array<int>, digits array<int>, runs
 #: number of the block and, in as many low bits, one less than the number of runs in it.
 _BLOCK_BITS = 15
 _WINDOWS = "part int, docs array<long>, starts array<int>, sizes array<tinyint>, windows array<long>"
-_SPANS = "doc_id long, start int, stop int, digit long"
+#: A span's ``place`` has its start in the upper 32 bits and its stop in the lower ones.
+_SPANS = "doc_id long, place long, digit long"
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -125,9 +126,15 @@ def _spans(docs, start, stop, digit) -> pa.RecordBatch:
     docs, start, stop, digit = docs[order], start[order], stop[order], digit[order]
     joined = (docs[1:] == docs[:-1]) & (digit[1:] == -1) & (digit[:-1] == -1) & (start[1:] <= stop[:-1])
     new = np.flatnonzero(np.concatenate(([True], ~joined)))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(docs[new]), pa.array(start[new], pa.int32()), pa.array(np.maximum.reduceat(stop, new), pa.int32()),
-         pa.array(digit[new], pa.int64())], ["doc_id", "start", "stop", "digit"])
+    place = start[new].astype(np.int64) << 32 | np.maximum.reduceat(stop, new)
+    return pa.RecordBatch.from_arrays([pa.array(docs[new]), pa.array(place, pa.int64()), pa.array(digit[new], pa.int64())],
+                                      ["doc_id", "place", "digit"])
+
+
+def _listed_spans(spans: list[dict] | None) -> Iterator[tuple[int, int, int]]:
+    """Start, stop and digit of each span of a document."""
+    for s in spans or ():
+        yield s["place"] >> 32, s["place"] & 0xFFFFFFFF, s["digit"]
 
 
 def _emit_runs(parts: int, length: int):
@@ -144,6 +151,9 @@ def _emit_runs(parts: int, length: int):
             # A settled run needs no comparing: it goes anywhere, marked by a negative size.
             part = np.where(settled, docs % parts, (digit % np.uint64(parts)).astype(np.int64))
             size = np.where(settled, -size, size)
+            # Nor are its hashes read again; zeros take less room in the shuffle.
+            whole[settled] = 0
+            digit[settled] = 0
             order = np.lexsort((start, docs, part))
             docs, start, size, part = docs[order], start[order], size[order], part[order]
             rest = (digit[order] // np.uint64(parts)).astype(np.uint32).view(np.int32)
@@ -198,11 +208,11 @@ def _emit_windows(parts: int, length: int):
         for batch in batches:
             out = []
             for (doc, data), spans in zip(_texts(batch), batch.column("spans").to_pylist()):
-                for s in spans or ():
-                    if s["digit"] >= 0:
-                        prefix = hasher.prefix(data[s["start"]:s["stop"]])
+                for start, stop, digit in _listed_spans(spans):
+                    if digit >= 0:
+                        prefix = hasher.prefix(data[start:stop])
                         hashes = hasher.hashes(prefix, slice(0, len(prefix) - length), slice(length, len(prefix)))
-                        out.append((s["digit"] % parts, doc, s["start"], hashes))
+                        out.append((digit % parts, doc, start, hashes))
             if not out:
                 continue
             out.sort(key=lambda x: x[:3])
@@ -242,7 +252,7 @@ def _cut(length: int):
             for (doc, data), spans in zip(_texts(batch), batch.column("spans").to_pylist()):
                 kept, at, removed, n = [], 0, 0, 0
                 reached = -1
-                for low, high in sorted((s["start"], s["stop"]) for s in spans or () if s["digit"] < 0):
+                for low, high in sorted((a, b) for a, b, digit in _listed_spans(spans) if digit < 0):
                     n += low > reached
                     if high > at:
                         kept.append(data[at:low])
@@ -275,7 +285,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     texts = keyed_text(docs, id_col, text_col).repartition(parts, "doc_id")
 
     def listed(spans: DataFrame) -> DataFrame:
-        return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "digit")).alias("spans"))
+        return spans.groupBy("doc_id").agg(F.collect_list(F.struct("place", "digit")).alias("spans"))
 
     runs = texts.mapInArrow(_emit_runs(parts, length), _RUNS).repartitionById(parts, F.col("part"))
     spans = listed(runs.mapInArrow(_compare_runs(parts, length), _SPANS))
@@ -285,7 +295,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                .mapInArrow(_emit_windows(parts, length), _WINDOWS)
                .repartitionById(parts, F.col("part")))
     more = listed(windows.mapInArrow(_compare_windows(length), _SPANS)).withColumnRenamed("spans", "more")
-    none = F.array().cast("array<struct<start:int,stop:int,digit:bigint>>")
+    none = F.array().cast("array<struct<place:bigint,digit:bigint>>")
     return (texts.join(spans.hint("shuffle_hash"), "doc_id", "left").join(more.hint("shuffle_hash"), "doc_id", "left")
             .select("doc_id", "text", F.concat(F.coalesce("spans", none), F.coalesce("more", none)).alias("spans"))
             .mapInArrow(_cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "

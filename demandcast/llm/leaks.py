@@ -1,16 +1,16 @@
 """Finding benchmark passages in a corpus, also where words were changed.
 
-Passages are compared in a latent space: every benchmark passage is a TF-IDF vector, with
-word frequencies from the whole corpus, and a randomised singular value decomposition
-keeps the directions in which these vectors differ. Each stretch of every document is
-projected there and compared with all passages by cosine. What comes near is then read:
-most of the passage's words must appear in order, and so must its rarest words, which
-tell an answer from mere boilerplate.
+A passage counts as found where most of its words appear in order and close together, and
+so do most of its rarest words, which tell an answer from mere boilerplate. The rarest words
+of all passages therefore serve as an index: every document is looked up word by word, and
+wherever enough rare words of one passage meet, the text there is read. What the index leaves
+out can't meet the definition, however many passages there are and however short they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -23,28 +23,21 @@ from demandcast.llm.byte_windows import WindowHasher
 
 #: Words are counted in so many buckets.
 BUCKETS = 1 << 16
-#: Directions kept by the decomposition.
-RANK = 256
-#: Documents are read in stretches of three blocks of this many words.
-BLOCK = 8
-SPAN = 3 * BLOCK
 #: Words more frequent than this carry little weight.
 COMMON = 1e-3
 #: Benchmark passages that are searched for in one pass over the corpus.
 AT_ONCE = 5_000
 _BYTES_AT_ONCE = 1 << 21
+#: Found rare words that are sorted together; more are split by document.
+_HITS_AT_ONCE = 1 << 22
 _SPACE = 32
 #: ASCII letters in lower case and digits; everything else in ASCII parts words.
 _FOLD = bytes(c if c >= 128 or chr(c).isalnum() and not 65 <= c <= 90 else c + 32 if 65 <= c <= 90 else _SPACE
               for c in range(256))
 
 
-def split_words(text: str) -> list[bytes]:
-    return text.encode().translate(_FOLD).split()
-
-
 class _Words:
-    """The words of several texts in one run: bucket of each, and where texts begin."""
+    """The words of several texts in one run: hash and bucket of each, and where texts begin."""
 
     def __init__(self, texts: list[bytes], hasher: WindowHasher):
         self.data = b" ".join(texts).translate(_FOLD)
@@ -54,7 +47,8 @@ class _Words:
         self.starts, self.ends = edges[::2], edges[1::2]
         if len(data) > hasher.longest:
             hasher = WindowHasher(len(data))
-        self.buckets = (hasher.hashes(hasher.prefix(data), self.starts, self.ends) % np.uint64(BUCKETS)).astype(np.int64)
+        self.hashes = hasher.hashes(hasher.prefix(data), self.starts, self.ends)
+        self.buckets = (self.hashes % np.uint64(BUCKETS)).astype(np.int64)
         sizes = np.array([len(t) + 1 for t in texts])
         self.first = np.append(np.searchsorted(self.starts, np.cumsum(sizes) - sizes), len(self.starts))
 
@@ -93,52 +87,6 @@ def word_weights(texts: DataFrame) -> np.ndarray:
     return np.log1p(COMMON * max(1.0, counts.sum()) / np.maximum(counts, 0.5)).astype(np.float32)
 
 
-def _vectors(items: pd.DataFrame, weights: np.ndarray, hasher: WindowHasher) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """TF-IDF vectors of the passages of each item: its row, buckets and unit values. Items
-    longer than a stretch have several passages."""
-    out = []
-    for row, text in enumerate(items["text"]):
-        buckets = _Words([text.encode()], hasher).buckets
-        for at in range(0, max(1, len(buckets) - SPAN // 2), SPAN):
-            own, times = np.unique(buckets[at:at + SPAN], return_counts=True)
-            values = times * weights[own]
-            if norm := np.linalg.norm(values):
-                out.append((row, own, values / norm))
-    return out
-
-
-def decompose(items: DataFrame, used: np.ndarray, weights: np.ndarray, rank: int = RANK, rounds: int = 2,
-              seed: int = 0) -> np.ndarray:
-    """An orthonormal basis, a row for each bucket in ``used``, of the space that the items'
-    TF-IDF vectors ``A`` span best: a randomised SVD. ``A'A`` is applied to random
-    directions in distributed passes; only matrices of the basis's size, which is bounded
-    by the buckets, are brought together."""
-    basis = np.random.default_rng(seed).standard_normal((len(used), rank)).astype(np.float32)
-    for _ in range(rounds if len(used) else 0):
-        def apply(batches: Iterator[pd.DataFrame], basis=basis) -> Iterator[pd.DataFrame]:
-            hasher, total = WindowHasher(1 << 16), {}
-            for batch in batches:
-                for _, own, values in _vectors(batch, weights, hasher):
-                    at = np.searchsorted(used, own)
-                    along = values @ basis[at]
-                    for place, value in zip(at, values):
-                        total[place] = total.get(place, 0) + value * along
-            if total:
-                yield pd.DataFrame({"place": list(total), "row": list(total.values())})
-
-        def add(rows: pd.DataFrame) -> pd.DataFrame:
-            summed = rows.groupby("place")["row"].agg(lambda x: np.sum(np.stack(list(x)), axis=0))
-            return pd.DataFrame({"place": summed.index, "row": list(summed)})
-        parts = (items.select("text").mapInPandas(apply, "place long, row array<float>")
-                 .groupBy(F.col("place") % 64).applyInPandas(add, "place long, row array<float>").toPandas())
-        total = np.zeros_like(basis)
-        if len(parts):
-            total[parts["place"]] = np.stack(parts["row"])
-        left, sizes, _ = np.linalg.svd(total, full_matrices=False)
-        basis = left[:, sizes > 1e-6 * max(sizes[0], 1e-30)].astype(np.float32)
-    return basis
-
-
 def common_words(item: list[bytes], text: list[bytes]) -> int:
     """Length of the longest common subsequence, one bit for each word of the item."""
     places: dict[bytes, int] = {}
@@ -152,78 +100,88 @@ def common_words(item: list[bytes], text: list[bytes]) -> int:
 
 
 class _Searcher:
-    """Compares stretches of texts with a set of benchmark items."""
-
-    def __init__(self, items: pd.DataFrame, used: np.ndarray, weights: np.ndarray, basis: np.ndarray, cosine: float,
-                 overlap: float):
-        self.weights, self.cosine, self.overlap = weights, cosine, overlap
-        self.hasher = WindowHasher(2 * _BYTES_AT_ONCE)
-        self.ids, self.words = list(items["item_id"]), [split_words(t) for t in items["text"]]
-        vectors = _vectors(items, weights, self.hasher)
-        self.owner = np.array([row for row, _, _ in vectors])
-        self.row = np.full(BUCKETS, -1, dtype=np.int32)
-        self.row[used] = np.arange(len(used))
-        self.latent = basis * weights[used, None]
-        self.items = np.stack([v @ basis[self.row[own]] for _, own, v in vectors]) if vectors else np.zeros((0, basis.shape[1]))
-        self.items = self.items.astype(np.float32)
-        own_size = np.linalg.norm(self.items, axis=1)
-        self.items /= np.maximum(own_size, 1e-9)[:, None]
-        self.rare = []
-        for words in self.words:
-            buckets = _Words([b" ".join(words)], self.hasher).buckets
-            order = np.argsort(-weights[buckets], kind="stable")[:max(1, len(words) // 4)]
-            self.rare.append([words[i] for i in order] if words else [])
+    """Looks for a set of benchmark items in texts."""
+
+    def __init__(self, items: pd.DataFrame, weights: np.ndarray, overlap: float):
+        self.overlap, self.hasher = overlap, WindowHasher(2 * _BYTES_AT_ONCE)
+        self.ids, self.words, self.rare = [], [], []
+        hashes, owners, places = [], [], []
+        for item_id, text in zip(items["item_id"], items["text"]):
+            found = _Words([text.encode()], self.hasher)
+            if not (length := len(found.hashes)):
+                continue
+            words = found.between(0, length)
+            rarest = np.argsort(-weights[found.buckets], kind="stable")[:max(1, length // 4)]
+            hashes.append(found.hashes[rarest])
+            owners.append(np.full(len(rarest), len(self.ids)))
+            places.append(rarest)
+            self.ids.append(item_id)
+            self.words.append(words)
+            self.rare.append([words[i] for i in rarest])
+        joined = [np.concatenate(x) if x else np.zeros(0, dtype=np.int64) for x in (hashes, owners, places)]
+        order = np.argsort(joined[0], kind="stable")
+        self.hashes, self.owner, self.place = [x[order] for x in joined]
+        self.hashes = self.hashes.astype(np.uint64)
+        self.known = np.zeros(BUCKETS, dtype=bool)
+        self.known[(self.hashes % np.uint64(BUCKETS)).astype(np.int64)] = True
+        self.length = np.array([len(x) for x in self.words], dtype=np.int64)
+        #: Rare words that must be there.
+        self.need = np.array([max(1, ceil(overlap * len(x) - 1e-9)) for x in self.rare], dtype=np.int64)
+        #: Stretches that begin within so many words of each other are read at once.
+        self.step = np.maximum(1, self.length // 8)
 
     def search(self, ids: list, texts: list[bytes]) -> Iterator[tuple]:
         """``(doc_id, item_id, share of the item's words found in order)``."""
         words = _Words(texts, self.hasher)
-        if not len(words.buckets) or not len(self.items):
+        at = np.flatnonzero(self.known[words.buckets])
+        low = np.searchsorted(self.hashes, words.hashes[at])
+        times = np.searchsorted(self.hashes, words.hashes[at], side="right") - low
+        if (hits := int(times.sum())) > _HITS_AT_ONCE and len(texts) > 1:
+            half = len(texts) // 2
+            yield from self.search(ids[:half], texts[:half])
+            yield from self.search(ids[half:], texts[half:])
             return
-        row, weight = self.row[words.buckets], self.weights[words.buckets]
-        blocks = -(-len(row) // BLOCK)
-        padded = np.zeros((2, (blocks + 2) * BLOCK), dtype=np.float64)
-        padded[0, :len(row)] = weight ** 2
-        padded[1, :len(row)] = np.where(row >= 0, weight ** 2, 0)
-        size, known = padded.reshape(2, -1, BLOCK).sum(axis=2)
-        size, known = [x[:-2] + x[1:-1] + x[2:] for x in (size, known)]
-        # A stretch can be no nearer to an item than the part of it that the space knows.
-        near = np.flatnonzero(known >= self.cosine ** 2 * np.maximum(size, 1e-9))
-        found: set[tuple[int, int]] = set()
-        for at in range(0, len(near), 4096):
-            some = near[at:at + 4096]
-            places = some[:, None] * BLOCK + np.arange(SPAN)
-            rows = np.where(places < len(row), row[np.minimum(places, len(row) - 1)], -1)
-            which, column = np.nonzero(rows >= 0)
-            sums = np.zeros((len(some), self.latent.shape[1]), dtype=np.float32)
-            begin = np.flatnonzero(np.concatenate(([True], which[1:] != which[:-1]))) if len(which) else []
-            if len(begin):
-                sums[which[begin]] = np.add.reduceat(self.latent[rows[which, column]], begin, axis=0)
-            close = sums @ self.items.T >= self.cosine * np.sqrt(np.maximum(size[some], 1e-9))[:, None]
-            for i, j in zip(*np.nonzero(close)):
-                found.add((int(some[i]), int(self.owner[j])))
-        done = {}
-        for block, item in sorted(found):
-            length, begin = len(self.words[item]), block * BLOCK
-            last = np.searchsorted(words.first[:-1], begin + SPAN)
-            for doc in range(np.searchsorted(words.first[:-1], begin, side="right") - 1, last):
-                low = max(words.first[doc], begin - length)
-                high = min(words.first[doc + 1], begin + SPAN + length)
-                own = words.between(low, high)
-                share = common_words(self.words[item], own) / length
-                there = set(own)
-                rare = sum(w in there for w in self.rare[item]) / len(self.rare[item])
-                if share >= self.overlap and rare >= self.overlap:
-                    done[doc, item] = max(share, done.get((doc, item), 0))
+        entry = np.arange(hits) + np.repeat(low - np.cumsum(times) + times, times)
+        at, item = np.repeat(at, times), self.owner[entry]
+        order = np.argsort(item, kind="stable")
+        at, item, place = at[order], item[order], self.place[entry][order]
+        doc = np.searchsorted(words.first, at, side="right") - 1
+        # Keep rare words that stand with enough others of the same item.
+        first = np.arange(hits)
+        last = first + self.need[item] - 1
+        first, last = first[last < hits], last[last < hits]
+        together = ((item[first] == item[last]) & (doc[first] == doc[last])
+                    & (at[last] - at[first] < 2 * self.length[item[first]] + self.step[item[first]]))
+        edges = np.bincount(first[together], minlength=hits + 1) - np.bincount(last[together] + 1, minlength=hits + 1)
+        kept = np.flatnonzero(np.cumsum(edges)[:hits])
+        at, item, place, doc = at[kept], item[kept], place[kept], doc[kept]
+        # A copy may hold as many new words as old ones, on either side of a rare word.
+        starts = np.unique(np.stack([doc, item, (at - 2 * place) // self.step[item]], axis=1), axis=0)
+        done: dict[tuple[int, int], float] = {}
+        for doc, item, start in starts.tolist():
+            if done.get((doc, item)) == 1:
+                continue
+            length, step = len(self.words[item]), int(self.step[item])
+            begin = start * step
+            own = words.between(max(int(words.first[doc]), begin),
+                                min(int(words.first[doc + 1]), begin + step + 2 * length))
+            there = set(own)
+            if sum(w in there for w in self.rare[item]) / len(self.rare[item]) < self.overlap:
+                continue
+            share = common_words(self.words[item], own) / length
+            if share >= self.overlap:
+                done[doc, item] = max(share, done.get((doc, item), 0))
         for (doc, item), share in done.items():
             yield ids[doc], self.ids[item], share
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, overlap: float = 0.7, id_col: str = "doc_id",
-               text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: float = 0.7, id_col: str = "doc_id", text_col: str = "text",
+               item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """``doc_id, item_id, overlap`` for every document and benchmark item found in it.
 
     ``overlap`` is the share of the item's words that the document has in order, ``overlap``
-    or more. Documents without a leak have no row. Null and empty texts and items hold
+    or more, within a stretch of about twice the item's length. As many of the item's
+    rarest words must be there. Items may have any length. Documents without a leak have no row. Null and empty texts and items hold
     nothing; repeated rows give one row; other columns are ignored; an empty
     benchmark gives an empty result.
 
@@ -240,14 +198,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, overl
     blocks = -(-items.count() // AT_ONCE) or 1
     found = None
     for block in range(blocks):
-        own = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        rows = own.toPandas()
-        words = _Words([t.encode() for t in rows["text"]] or [b""], WindowHasher(1 << 16)).buckets
-        used = np.unique(words)
-        basis = decompose(own, used, weights)
+        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toPandas()
 
-        def run(batches: Iterator[pa.RecordBatch], rows=rows, used=used, basis=basis) -> Iterator[pa.RecordBatch]:
-            searcher = _Searcher(rows, used, weights, basis, cosine, overlap)
+        def run(batches: Iterator[pa.RecordBatch], rows=rows) -> Iterator[pa.RecordBatch]:
+            searcher = _Searcher(rows, weights, overlap)
             for batch in batches:
                 for ids, group in _groups(batch):
                     if hits := list(searcher.search(ids, group)):

@@ -246,6 +246,16 @@ def test_leaks(spark):
     assert leaks.find_leaks(docs, bench.limit(0)).count() == leaks.find_leaks(docs.limit(0), bench).count() == 0
 
 
+def test_leaks_of_a_large_benchmark(spark):
+    rng = random.Random(10)
+    new = [f"{a}{b}{c}" for a in WORDS for b in WORDS for c in WORDS]
+    items = [" ".join(rng.choices(new, k=rng.randint(15, 59))) for _ in range(2000)]
+    docs = [(i, " ".join([*rng.choices(new, k=40), item, *rng.choices(new, k=40)])) for i, item in enumerate(items)]
+    found = leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                             spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.filter("overlap = 1").collect()} == {(i, i) for i in range(2000)}
+
+
 def test_longest_common_subsequence():
     rng = random.Random(8)
     for _ in range(100):

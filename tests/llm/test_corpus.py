@@ -256,6 +256,16 @@ def test_leaks_of_a_large_benchmark(spark):
     assert {(r.doc_id, r.item_id) for r in found.filter("overlap = 1").collect()} == {(i, i) for i in range(2000)}
 
 
+def test_leaks_of_short_items(spark):
+    rng = random.Random(11)
+    new = [f"{a}{b}{c}" for a in WORDS for b in WORDS for c in WORDS]
+    items = [" ".join(rng.sample(new, 1 + i % 12)) for i in range(120)]
+    docs = [(i, " ".join([*rng.choices(new, k=60), item, *rng.choices(new, k=60)])) for i, item in enumerate(items)]
+    found = leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                             spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(i, i) for i in range(120)} <= {(r.doc_id, r.item_id) for r in found.filter("overlap = 1").collect()}
+
+
 def test_longest_common_subsequence():
     rng = random.Random(8)
     for _ in range(100):

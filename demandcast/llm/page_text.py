@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from demandcast.llm.batches import bound_batches
 
 #: Elements that never hold article text.
-DROPPED = frozenset("""script style noscript template head nav header footer aside form button select option
+DROPPED = frozenset("""script style noscript template title nav header footer aside button select option
     textarea input iframe object embed svg canvas audio video dialog menu""".split())
 #: Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -32,31 +32,38 @@ ENDS_PARAGRAPH = frozenset("""address article aside blockquote details div dl fi
 #: Elements that end an open one of the same kind, unless one of these containers stands between.
 ENDS_SAME = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"},
              "th": {"tr", "table"}, "option": {"select"}}
-#: Words in class, id or role that mark page furniture and readers' comments.
+#: Words in class, id or role that hint at page furniture and readers' comments. Layouts and
+#: topics use them too ("has-sidebar", "category-social"), so the text decides.
 FURNITURE = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
     cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice notices pager pagination
     popup promo promoted related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget
     banner complementary contentinfo search""".split())
+#: Names of whole sections of readers' comments, which can be longer than the article.
+COMMENTS = frozenset("comment comments disqus disqus_thread replies".split())
+#: Text in one piece that is longer than this counts as part of a paragraph.
+_PROSE = 40
 
 _SPACE = re.compile(r"\s+")
 _NAME = re.compile(r"[a-z]+")
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "score", "linked", "chars")
+    __slots__ = ("tag", "parent", "children", "score", "linked", "chars", "doubtful", "comments", "prose", "titled")
 
-    def __init__(self, tag: str, parent: _Node | None):
+    def __init__(self, tag: str, parent: _Node | None, doubtful: bool = False, comments: bool = False):
         self.tag, self.parent, self.children = tag, parent, []
+        self.doubtful, self.comments, self.prose, self.titled = doubtful, comments, 0, False
         self.score, self.linked, self.chars = 0.0, 0, 0
 
 
 class _Tree(HTMLParser):
-    """Builds the tree of what may be article text; the rest is skipped while parsing."""
+    """Builds the tree of what may be article text; what never is, is skipped while parsing."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Node("root", None)
         self.skipping: list[str] = []
+        self.doubts = False
 
     def _close(self, node: _Node) -> None:
         self.at = node.parent
@@ -86,14 +93,18 @@ class _Tree(HTMLParser):
             if tag in ("br", "hr"):
                 self.at.children.append(None)
             return
+        if tag == "head":  # its end tag may be missing, and all that it may hold is dropped or void
+            return
         self._implied_ends(tag)
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        if tag in DROPPED or hidden or named and tag not in ("html", "body") and FURNITURE & set(_NAME.findall(named)):
+        if tag in DROPPED or hidden:
             self.at.children.append(None)
             self.skipping.append(tag)
             return
-        node = _Node(tag, self.at)
+        doubtful = tag == "form" or bool(named) and tag not in ("html", "body") and not FURNITURE.isdisjoint(_NAME.findall(named))
+        self.doubts |= doubtful
+        node = _Node(tag, self.at, doubtful, doubtful and not COMMENTS.isdisjoint(named.split()))
         self.at.children.append(node)
         self.at = node
 
@@ -138,13 +149,40 @@ def _blocks(node: _Node) -> list[str]:
     return out
 
 
-def _score(root: _Node) -> list[_Node]:
-    """Score every element; returns those with points."""
+def _in_order(root: _Node) -> list[_Node]:
+    """All elements, parents before children."""
     order, stack = [], [root]
     while stack:
         node = stack.pop()
         order.append(node)
         stack += [x for x in node.children if isinstance(x, _Node)]
+    return order
+
+
+def _drop_furniture(root: _Node) -> None:
+    """Leave out comment sections, then forms and elements named like furniture, unless one
+    holds most of the page's paragraph text and so is a frame around the article."""
+    for comments in (True, False):
+        order = _in_order(root)
+        for node in order:
+            node.prose, node.titled = 0, node.tag == "h1"
+        for node in reversed(order):
+            if node.tag == "a":
+                node.prose = 0
+            else:
+                node.prose += sum(len(x) for x in node.children if isinstance(x, str) and len(x) > _PROSE and not x.isspace())
+            if node.parent:
+                node.parent.prose += node.prose
+                node.parent.titled |= node.titled
+        for node in order:
+            node.children = [None if isinstance(x, _Node) and (
+                x.comments and not x.titled if comments else x.doubtful and 2 * x.prose <= root.prose) else x
+                for x in node.children]
+
+
+def _score(root: _Node) -> list[_Node]:
+    """Score every element; returns those with points."""
+    order = _in_order(root)
     commas: dict[int, int] = {}
     for node in reversed(order):  # children before parents
         own = [x for x in node.children if isinstance(x, str) and not x.isspace()]
@@ -176,6 +214,8 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    if tree.doubts:
+        _drop_furniture(tree.root)
     scored = _score(tree.root)
     if not scored:
         return ""
@@ -186,7 +226,7 @@ def main_text(html: str | None) -> str:
     keep = max(10.0, 0.2 * best.score)
     kept = []
     for node in best.parent.children:
-        if isinstance(node, _Node) and (node is best or node.score >= keep or (
+        if isinstance(node, _Node) and (node is best or not node.doubtful and node.score >= keep or (
                 node.tag == "p" and node.chars > 80 and node.linked < 0.25 * node.chars)):
             kept += _blocks(node)
     return " ".join(kept)

@@ -121,6 +121,19 @@ def test_page_text(spark):
     assert got[5].text == ("A long, plain paragraph. " * 9).strip()
 
 
+def test_frames_around_the_article_stay():
+    text = " ".join(["A long, plain paragraph about the harbour and its lamps."] * 5)
+    article = f"<h1>Title</h1><p>{text}</p>"
+    remarks = "<div id=comments>" + "<p>A reader's remark that goes on for quite a while, as they do.</p>" * 30 + "</div>"
+    around = "<div class=sidebar><p>Something else that can be read on this site, day by day.</p></div>"
+    for page in (f"<div class='content has-sidebar'>{article}</div>", f"<div class=content-sidebar-wrap>{article}{remarks}</div>",
+                 f"<article class=category-social>{article}</article>{remarks}",
+                 f"<form action=x><input name=state><div>{article}</div></form>"):
+        assert page_text.main_text(f"<html><head><title>T</title></head><body>{around}{page}</body></html>") == f"Title {text}"
+    assert page_text.main_text(f"<html><head><title>T</title><meta charset=utf-8><body>{article}") == f"Title {text}"
+    assert page_text.main_text(f"<head><title>T</title><article>{article}</article>") == f"Title {text}"
+
+
 def test_chats_read_back(spark):
     marks = ["\\### Assistant: </turn> ok", "<|end|>\n", "<|next|>", "\\<|", "a\\", "<", "|>\n", "", None]
     rng = random.Random(2)

@@ -3,7 +3,7 @@
 Every block of text passes points for its length and its commas to the elements
 around it, fewer the further out they are and the more of the block is links.
 The element with the most points is the article; neighbours that score well
-beside it belong to it too.
+beside it belong to it too, as do its headings and other text there that is not links.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that stand within a line of text; all others begin and end a block.
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby
     s samp small span strike strong sub sup time tt u var wbr img""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements whose start ends an open paragraph.
 ENDS_PARAGRAPH = frozenset("""address article aside blockquote details div dl fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul""".split())
@@ -209,6 +210,55 @@ def _score(root: _Node) -> list[_Node]:
     return list(scored.values())
 
 
+def _has_text(item: _Node | str | None) -> bool:
+    return bool(_blocks(item)) if isinstance(item, _Node) else bool(item and not item.isspace())
+
+
+def _link_share(node: _Node) -> float:
+    """The share of the text under ``node`` that is links."""
+    chars = linked = 0
+    stack: list = [(node, False)]
+    while stack:
+        item, inside = stack.pop()
+        if isinstance(item, _Node):
+            stack += [(x, inside or item.tag == "a") for x in item.children]
+        elif item and not item.isspace():
+            chars += len(item)
+            linked += inside * len(item)
+    return linked / max(chars, 1)
+
+
+def _with_neighbours(best: _Node, keep: float) -> list[str]:
+    """The blocks of ``best`` and of what belongs to it beside it: long text that is not
+    mostly links, and headings and short text that stand before or between such blocks."""
+    runs: list[_Node] = []  # the parent's blocks; text directly in it forms blocks too
+    loose = None
+    for item in best.parent.children:
+        if isinstance(item, _Node) and item.tag not in INLINE:
+            runs.append(item)
+            loose = None
+        elif item is None:
+            loose = None
+        else:
+            if loose is None:
+                runs.append(loose := _Node("p", best.parent))
+            loose.children.append(item)
+    kept, waiting = [], []
+    for node in runs:
+        blocks = _blocks(node)
+        if node is best or not node.doubtful and node.score >= keep:
+            sure = fits = True
+        else:
+            fits = not node.doubtful and (node.tag in HEADINGS or _link_share(node) < 0.25)
+            sure = fits and node.tag not in HEADINGS and sum(map(len, blocks)) > 80
+        if sure:
+            kept += waiting + blocks
+            waiting = []
+        elif fits:
+            waiting += blocks
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """The article of one page as text; empty if the page has none."""
     tree = _Tree()
@@ -221,9 +271,14 @@ def main_text(html: str | None) -> str:
         return ""
     marked = [x for x in scored if x.tag in ("article", "main")]
     best = max(marked or scored, key=lambda x: x.score)
+    if not marked:  # the rest of the article may stand beside a frame that holds nothing else
+        while best.parent and not any(_has_text(x) for x in best.parent.children if x is not best):
+            best = best.parent
     if best.parent is None:
         return " ".join(_blocks(best))
     keep = max(10.0, 0.2 * best.score)
+    if not marked:
+        return " ".join(_with_neighbours(best, keep))
     kept = []
     for node in best.parent.children:
         if isinstance(node, _Node) and (node is best or not node.doubtful and node.score >= keep or (

@@ -134,6 +134,18 @@ def test_frames_around_the_article_stay():
     assert page_text.main_text(f"<head><title>T</title><article>{article}</article>") == f"Title {text}"
 
 
+def test_text_beside_the_longest_part_stays():
+    text = " ".join(["A long, plain paragraph about the harbour and its lamps."] * 5)
+    links = "<div><a href=a>One page</a> <a href=b>Another page</a></div>"
+    lead, code = "What the lamps are for, and who lights them. " * 3, "light(lamp)"
+    page = (f"{links}<div><div><h1>Title</h1></div><div>{lead}</div><div>{f'<p>{text}</p>' * 10}</div><h2><a href=#x>Code</a></h2>"
+            f"<pre>{code}</pre>Loose <b>text</b>.<p>Short.</p><div>{lead}</div>{links}<p>Printed in May</p></div>")
+    expected = ["Title", lead.strip(), *[text] * 10, "Code", code, "Loose text.", "Short.", lead.strip()]
+    assert page_text.main_text(page) == " ".join(expected)
+    framed = f"{links}<div><h1>Title</h1><div><div>{f'<p>{text}</p>' * 10}</div></div></div>"
+    assert page_text.main_text(framed) == " ".join(["Title", *[text] * 10])
+
+
 def test_chats_read_back(spark):
     marks = ["\\### Assistant: </turn> ok", "<|end|>\n", "<|next|>", "\\<|", "a\\", "<", "|>\n", "", None]
     rng = random.Random(2)

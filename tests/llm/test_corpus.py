@@ -331,6 +331,29 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.score_toxicity(docs, labels.limit(0)).filter("score <> 0").count() == 0
 
 
+def test_stages_with_missing_and_repeated_ids(spark, tmp_path):
+    import corpus_pipeline
+    rng = random.Random(12)
+    new = [f"{a}{b}" for a in WORDS for b in WORDS]
+    good, other, leaked, open_key = [" ".join(rng.choices(new, k=120)) for _ in range(4)]
+    open_key += " AKIA" + "Z" * 16  # a made-up credential
+    rows = [(1, good), (1, good), (None, good), (None, other), (None, other), (None, leaked), (None, open_key), (None, "too short")]
+    docs = spark.createDataFrame([(i, t, "en", "host", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    item = " ".join(leaked.split()[40:70])
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = lambda df: sorted(r.text for r in df.collect())
+    kept = corpus_pipeline.keep_good(spark, docs, str(tmp_path))
+    assert texts(kept) == sorted(t for _, t in rows[:-1])
+    single = corpus_pipeline.keep_one_copy(spark, kept, str(tmp_path))
+    assert texts(single) == sorted([good, other, leaked, open_key])
+    assert single.filter("doc_id = 1").count() == 1
+    clean = corpus_pipeline.drop_leaks(spark, single, str(tmp_path))
+    assert texts(clean) == sorted([good, other, open_key])
+    assert texts(corpus_pipeline.hide_secrets(spark, clean, str(tmp_path))) == sorted(
+        [good, other, open_key.replace("AKIA" + "Z" * 16, "[secret]")])
+
+
 def test_jobs_cover_every_row(spark, small_dir):
     from demandcast.llm import queries
     n = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).count()

@@ -1,6 +1,7 @@
 """Preparing text corpora for language-model training: token counts, secret
 scans, page extraction, toxicity scores, sampled segmentations, duplicate
-removal, quality rules, benchmark decontamination and chat formatting."""
+removal, similarity joins, quality rules, benchmark decontamination, phrase mining,
+chat formatting and prefix trees of conversations."""
 
 import sys
 

@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.llm import (
-    leaks, page_text, piece_sampling, quality_rules, repeated_spans, secret_scan, simhash, token_counts, toxicity,
+    jaccard_join, leaks, page_text, phrases, piece_sampling, quality_rules, repeated_spans, secret_scan, simhash,
+    token_counts, toxicity,
 )
 
 
@@ -71,3 +72,13 @@ def score_document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document that holds a benchmark passage, with the passage."""
     return leaks.find_leaks(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def mine_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.find_phrases(table(spark, source_dir, "documents"), least=100, longest=5, most=2000)
+
+
+def join_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents linked by four fifths of their five-word shingles or more."""
+    return jaccard_join.join_similar(table(spark, source_dir, "documents"), words=5, percent=80)

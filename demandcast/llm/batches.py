@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _MAX_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 #: Bytes of rows that a Python task gets at once; one longer row comes alone.
@@ -24,6 +27,13 @@ def keyed_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     Other columns are dropped here, so their names can't clash with those that
     an operator adds.
     """
-    from pyspark.sql import functions as F
     return docs.select(F.col(id_col).alias("doc_id"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+
+
+def map_keyed(rows: DataFrame, key: str, run: Callable, others: str) -> DataFrame:
+    """``mapInPandas`` with the columns ``key`` and ``others``. The key passes through as
+    text: pandas would turn whole numbers into floats wherever one of them is null."""
+    kind = rows.schema[key].dataType
+    out = rows.withColumn(key, F.col(key).cast("string")).mapInPandas(run, f"{key} string, {others}")
+    return out.withColumn(key, F.col(key).cast(kind))

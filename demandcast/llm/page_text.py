@@ -9,6 +9,7 @@ beside it belong to it too, as do its headings and other text there that is not
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -16,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.batches import bound_batches
+from demandcast.llm.batches import bound_batches, map_keyed
 
 #: Elements that never hold article text.
 DROPPED = frozenset("""script style noscript template title nav header footer aside button select option
@@ -49,10 +50,11 @@ _NAME = re.compile(r"[a-z]+")
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "score", "linked", "chars", "doubtful", "comments", "prose", "titled")
+    __slots__ = ("tag", "parent", "outer", "children", "score", "linked", "chars", "doubtful", "comments", "prose", "titled")
 
     def __init__(self, tag: str, parent: _Node | None, doubtful: bool = False, comments: bool = False):
         self.tag, self.parent, self.children = tag, parent, []
+        self.outer = parent.outer if parent and parent.tag in INLINE else parent  # the nearest block around it
         self.doubtful, self.comments, self.prose, self.titled = doubtful, comments, 0, False
         self.score, self.linked, self.chars = 0.0, 0, 0
 
@@ -64,20 +66,23 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Node("root", None)
         self.skipping: list[str] = []
+        self.opened: Counter[str] = Counter()  # open elements by tag
         self.doubts = False
 
     def _close(self, node: _Node) -> None:
-        self.at = node.parent
+        while self.at is not node.parent:
+            self.opened[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def _implied_ends(self, tag: str) -> None:
-        if tag in ENDS_PARAGRAPH:
+        if tag in ENDS_PARAGRAPH and self.opened["p"]:
             node = self.at
             while node.parent and (node.tag in INLINE or node.tag == "p"):
                 if node.tag == "p":
                     self._close(node)
                     return
                 node = node.parent
-        elif tag in ENDS_SAME:
+        elif tag in ENDS_SAME and (self.opened[tag] or tag in ("dt", "dd")):
             node = self.at
             while node.parent and node.tag not in ENDS_SAME[tag]:
                 if node.tag == tag or tag in ("dt", "dd") and node.tag in ("dt", "dd"):
@@ -99,7 +104,7 @@ class _Tree(HTMLParser):
         self._implied_ends(tag)
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        if tag in DROPPED or hidden:
+        if hidden or tag in DROPPED and not (tag == "header" and self.opened["article"]):  # an article's own title
             self.at.children.append(None)
             self.skipping.append(tag)
             return
@@ -107,6 +112,7 @@ class _Tree(HTMLParser):
         self.doubts |= doubtful
         node = _Node(tag, self.at, doubtful, doubtful and not COMMENTS.isdisjoint(named.split()))
         self.at.children.append(node)
+        self.opened[tag] += 1
         self.at = node
 
     def handle_startendtag(self, tag, attrs):
@@ -117,10 +123,10 @@ class _Tree(HTMLParser):
             if tag == self.skipping[0]:
                 self.skipping.pop()
             return
-        node = self.at
-        while node.parent and node.tag != tag:
-            node = node.parent
-        if node.parent:
+        if self.opened[tag]:
+            node = self.at
+            while node.tag != tag:
+                node = node.parent
             self._close(node)
 
     def handle_data(self, data):
@@ -200,13 +206,12 @@ def _score(root: _Node) -> list[_Node]:
         if node.tag in INLINE or not node.chars:
             continue
         points = (1 + commas[id(node)] + min(node.chars / 100, 3)) * (1 - node.linked / node.chars)
-        above, share = node.parent or node, 1.0
+        above, share = node.outer or node, 1.0
         while above and share > 0.05:
-            if above.tag not in INLINE:
-                above.score += points * share
-                scored[id(above)] = above
-                share /= 2
-            above = above.parent
+            above.score += points * share
+            scored[id(above)] = above
+            share /= 2
+            above = above.outer
     return list(scored.values())
 
 
@@ -246,7 +251,11 @@ def _with_neighbours(best: _Node, keep: float) -> list[str]:
     kept, waiting = [], []
     for node in runs:
         blocks = _blocks(node)
-        if node is best or not node.doubtful and node.score >= keep:
+        if node is best:
+            sure = fits = True
+        elif node.tag == "article" and any(x.tag in HEADINGS for x in _in_order(node)):  # a story of its own
+            sure = fits = False
+        elif not node.doubtful and node.score >= keep:
             sure = fits = True
         else:
             fits = not node.doubtful and (node.tag in HEADINGS or _link_share(node) < 0.25)
@@ -276,15 +285,7 @@ def main_text(html: str | None) -> str:
             best = best.parent
     if best.parent is None:
         return " ".join(_blocks(best))
-    keep = max(10.0, 0.2 * best.score)
-    if not marked:
-        return " ".join(_with_neighbours(best, keep))
-    kept = []
-    for node in best.parent.children:
-        if isinstance(node, _Node) and (node is best or not node.doubtful and node.score >= keep or (
-                node.tag == "p" and node.chars > 80 and node.linked < 0.25 * node.chars)):
-            kept += _blocks(node)
-    return " ".join(kept)
+    return " ".join(_with_neighbours(best, max(10.0, 0.2 * best.score)))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -303,5 +304,4 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                                 "n_chars": [len(x) for x in texts]})
 
     chosen = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
-    kind = chosen.schema["page_id"].dataType.simpleString()
-    return chosen.mapInPandas(run, f"page_id {kind}, url string, text string, n_chars long")
+    return map_keyed(chosen, "page_id", run, "url string, text string, n_chars long")

@@ -7,12 +7,16 @@ every task; the larger the corpus, the less it tells items apart.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from demandcast.llm.byte_windows import mix
+
 #: Buckets that travel as one row.
 _SLICE = 1 << 16
 
@@ -41,13 +45,13 @@ def count_buckets(docs: DataFrame, hashes: Callable[[pd.DataFrame], Iterator[np.
                 table[at] = np.minimum(table[at] + n, most)
         for number, part in enumerate(table.reshape(slices, width)):
             if part.any():
-                yield pd.DataFrame({"slice": [number], "counts": [part.tobytes()]})
+                yield pd.DataFrame({"slice": [number], "counts": [zlib.compress(part.tobytes(), 1)]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, counts in zip(batch["slice"], batch["counts"]):
-                part = np.frombuffer(counts, dtype=kind).astype(np.int64)
+                part = np.frombuffer(zlib.decompress(counts), dtype=kind).astype(np.int64)
                 sums[number] = np.minimum(sums.get(number, 0) + part, most).astype(kind)
         for number, part in sums.items():
             yield pd.DataFrame({"slice": [number], "counts": [pack(part).tobytes()]})
@@ -60,3 +64,20 @@ def count_buckets(docs: DataFrame, hashes: Callable[[pd.DataFrame], Iterator[np.
     for row in rows:
         packed[row["slice"]] = np.frombuffer(row["counts"], dtype=empty.dtype)
     return packed.ravel()
+
+
+def keep_likely(rows: DataFrame, id_col: str, wanted: DataFrame, bits: int = 24) -> DataFrame:
+    """``rows`` without most of those whose id is not in ``wanted``, ahead of a join that
+    would otherwise shuffle them all. Ids are longs; rows without one go too."""
+    def bucket(ids: np.ndarray) -> np.ndarray:
+        return bucket_of(mix(ids.astype(np.int64).view(np.uint64)), bits)
+
+    marks = rows.sparkSession.sparkContext.broadcast(count_buckets(
+        wanted.select(id_col).dropna(), lambda batch: iter([mix(batch[id_col].to_numpy().view(np.uint64))]), bits, 1, np.packbits))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(batch.column(id_col).is_valid())
+            at = bucket(batch.column(id_col).to_numpy(zero_copy_only=False))
+            yield batch.filter(pa.array(marks.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 == 1))
+    return rows.mapInArrow(run, rows.schema)

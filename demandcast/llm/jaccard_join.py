@@ -19,11 +19,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.llm.batches import bound_batches, keyed_text
-from demandcast.llm.bucket_counts import bucket_of, count_buckets
+from demandcast.llm.batches import bound_batches, keyed_text, map_keyed
+from demandcast.llm.bucket_counts import bucket_of, count_buckets, keep_likely
 from demandcast.llm.byte_windows import mix
 from demandcast.llm.components import connect
 
@@ -148,41 +148,48 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
         texts.select("text"), all_shingles, RARITY_BITS, (1 << 16) - 1, lambda n: (8 * np.log2(n + 1.0)).astype(np.uint8)))
 
     def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = set()  # copies need no keys of their own
         for batch in batches:
-            sets = shingle_sets(batch["text"], words)
-            keys = [s[np.argsort(rarity.value[bucket_of(s, RARITY_BITS)], kind="stable")][:len(s) - -(-percent * len(s) // 100) + 1]
-                    for s in sets]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "digest": [_digest(s) for s in sets],
-                                "n_shingles": [len(s) for s in sets], "keys": [k.view(np.int64) for k in keys]})
-    own = texts.mapInPandas(rarest, "doc_id long, digest long, n_shingles long, keys array<long>").checkpoint()
-    nodes = own.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")).filter("doc_id is not null").checkpoint()
-    keyed = (own.join(nodes, ["digest", "doc_id"], "left_semi")
-             .select(F.explode("keys").alias("key"), F.col("doc_id").alias("node"), "digest", "n_shingles"))
-    pivots = (keyed.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-              .filter("pivot < last").select("key", "pivot").checkpoint())
-    members = keyed.join(pivots, "key").select("pivot", "node", "digest", "n_shingles").distinct().checkpoint()
+            keys, digests, sizes = [], [], []
+            for shingles in shingle_sets(batch["text"], words):
+                digest, n = _digest(shingles), len(shingles)
+                by_rarity = [] if digest in known else np.argsort(rarity.value[bucket_of(shingles, RARITY_BITS)], kind="stable")
+                keys.append(shingles.view(np.int64)[by_rarity[:n - -(-percent * n // 100) + 1]] if len(by_rarity) else [])
+                digests.append(digest)
+                sizes.append(n)
+                known.add(digest)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "node": digests, "n_shingles": sizes, "keys": keys})
+    own = map_keyed(texts, "doc_id", rarest, "node long, n_shingles long, keys array<long>").checkpoint()
+    # A document has a shingle once, so even one that all have is a small part of the rows.
+    sharing = Window.partitionBy("key")
+    members = (own.select(F.explode("keys").alias("key"), "node", "n_shingles")
+               .withColumns({"pivot": F.min("node").over(sharing), "last": F.max("node").over(sharing)})
+               .filter("pivot < last").select("pivot", "node", "n_shingles").distinct().checkpoint())
     # A region's parts: every two of them form a cell, and so does a part that is alone.
     parts = members.groupBy("pivot").agg(F.ceil(F.sum("n_shingles") / part_shingles).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
         "pivot", F.least("part", other).alias("low"), F.greatest("part", other).alias("high")))
-    wanted = (members.join(parts, "pivot").withColumn("part", part).withColumn("cells", cells)
-              .groupBy("node", "digest").agg(F.flatten(F.collect_list("cells")).alias("cells")))
+    placed = (members.join(parts, "pivot").withColumn("part", part).withColumn("cells", cells)
+              .groupBy("node").agg(F.flatten(F.collect_list("cells")).alias("cells")))
+    first = own.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    wanted = first.join(placed, "node").filter("doc_id is not null").checkpoint()
 
     def with_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = shingle_sets(batch["text"], words)
-            same = [_digest(s) == d for s, d in zip(sets, batch["digest"])]  # ids may repeat with other texts
+            same = [_digest(s) == node for s, node in zip(sets, batch["node"])]  # ids may repeat with other texts
             yield batch.assign(shingles=[s.tobytes() for s in sets])[["node", "cells", "shingles"]][same]
     cell = "struct<pivot:long,low:int,high:int>"
-    placed = (texts.join(wanted.withColumnRenamed("node", "doc_id"), "doc_id")
-              .select(F.col("doc_id").alias("node"), "digest", "cells", "text")
+    filled = (keep_likely(texts, "doc_id", wanted).join(wanted, "doc_id").select("node", "cells", "text")
               .mapInPandas(with_shingles, f"node long, cells array<{cell}>, shingles binary")
               .select(F.explode("cells").alias("cell"), "node", "shingles").select("cell.*", "node", "shingles"))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = (placed.repartition(n, "pivot", "low", "high").sortWithinPartitions("pivot", "low", "high", "node")
+    links = (filled.repartition(n, "pivot", "low", "high").sortWithinPartitions("pivot", "low", "high", "node")
              .mapInPandas(_link_cells(percent), "a long, b long"))
-    joined = nodes.join(connect(links), nodes["doc_id"] == F.col("node"), "left").select(
-        "digest", F.coalesce("component", "doc_id").alias("component_id")).checkpoint()
-    return own.join(joined, "digest", "left").select(
+    # Components are named after a set; each gets the smallest id of its documents.
+    named = first.join(connect(links), "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
+    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    labels = named.join(smallest, "component").select("node", "component_id").checkpoint()
+    return own.select("doc_id", "node", "n_shingles").join(labels, "node", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -47,7 +47,7 @@ def test_components_against_all_pairs(spark, texts, part):
 def test_odd_ids(spark, texts):
     big = (1 << 53) + 1
     rows = [(None, texts[20]), (big, texts[20]), (big, texts[20]), (3, texts[40]), (3, texts[60])]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     got = jaccard_join.join_similar(docs).collect()
     assert {(r.doc_id, r.component_id) for r in got} == {(None, big), (big, big), (3, 3)} and len(got) == 5
     assert jaccard_join.join_similar(docs.limit(0)).count() == 0

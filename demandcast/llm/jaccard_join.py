@@ -10,11 +10,15 @@ Within a region, documents are joined by their distances. Each comparison of a p
 all others yields windows: by the triangle inequality, only documents whose distances to
 the pivot differ by little can be close to each other. What has been reached over links is
 not compared again. A large region is split, and every two of its parts meet in one task.
+
+In a large corpus most texts share some shingle by chance. Documents therefore meet as
+small bitmaps first, whose differences are never more than those of the sets, and only
+those that may have a partner come with all their shingles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,8 +33,8 @@ from demandcast.llm.components import connect
 
 #: Shingles are counted in ``2 ** RARITY_BITS`` buckets to tell rare ones from common ones.
 RARITY_BITS = 24
-#: Shingles that one part of a region may hold, all its documents together.
-PART_SHINGLES = 1 << 22
+#: Shingles that one part of a region may hold, each document counting for some more.
+PART_SHINGLES, _EACH = 1 << 22, 1 << 10
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -102,26 +106,44 @@ def link_region(sets: list[np.ndarray], percent: int, pivots: int = 8) -> list[t
     return links
 
 
-def _link_cells(percent: int):
-    """Turns rows sorted by cell into links between their nodes."""
-    def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("node")
-        nodes = rows["node"].to_numpy()
-        links = link_region([np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]], percent) if len(rows) > 1 else []
-        a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
-        return pd.DataFrame({"a": nodes[a], "b": nodes[b]})
-
+def _bitmap(shingles: np.ndarray) -> bytes:
+    """For each bucket of shingles whether the set has an odd number there. There are about
+    as many buckets as shingles, and half of them are the two halves' XOR."""
+    bits = max(64, 1 << int(len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def may_have_partner(bitmaps: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets differ from another one in few enough places, by their bitmaps."""
+    found = np.zeros(len(sizes), dtype=bool)
+    lengths = np.array([len(b) for b in bitmaps])
+    for length in np.unique(lengths):
+        at = np.flatnonzero((lengths == length) | (lengths == 2 * length))  # others are too small or large
+        rows = [np.frombuffer(bitmaps[i], dtype=np.uint64).reshape(-1, length // 8) for i in at]
+        table = np.array([np.bitwise_xor.reduce(r, axis=0) for r in rows])
+        for i in np.flatnonzero(lengths[at] == length):
+            apart = np.bitwise_count(table ^ table[i]).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * apart <= (100 - percent) * (sizes[at] + sizes[at[i]])
+            near[i] = False
+            found[at[near]] = True
+            found[at[i]] |= near.any()
+    return found
+
+
+def _by_cell(settle: Callable[[pd.DataFrame], pd.DataFrame]):
+    """Calls ``settle`` with each cell's rows, which come sorted by cell."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, cell = [], None
         for batch in batches:
             for now, rows in batch.groupby(["pivot", "low", "high"], sort=False):
                 if now != cell and held:
-                    yield settle(pd.concat(held))
+                    yield settle(pd.concat(held).drop_duplicates("node"))
                     held = []
                 cell = now
                 held.append(rows)
         if held:
-            yield settle(pd.concat(held))
+            yield settle(pd.concat(held).drop_duplicates("node"))
     return run
 
 
@@ -150,43 +172,58 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = set()  # copies need no keys of their own
         for batch in batches:
-            keys, digests, sizes = [], [], []
+            keys, digests, sizes, bitmaps = [], [], [], []
             for shingles in shingle_sets(batch["text"], words):
                 digest, n = _digest(shingles), len(shingles)
                 by_rarity = [] if digest in known else np.argsort(rarity.value[bucket_of(shingles, RARITY_BITS)], kind="stable")
                 keys.append(shingles.view(np.int64)[by_rarity[:n - -(-percent * n // 100) + 1]] if len(by_rarity) else [])
                 digests.append(digest)
                 sizes.append(n)
+                bitmaps.append(None if digest in known else _bitmap(shingles))
                 known.add(digest)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "node": digests, "n_shingles": sizes, "keys": keys})
-    own = map_keyed(texts, "doc_id", rarest, "node long, n_shingles long, keys array<long>").checkpoint()
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "node": digests, "n_shingles": sizes, "keys": keys, "bitmap": bitmaps})
+    own = map_keyed(texts, "doc_id", rarest, "node long, n_shingles long, keys array<long>, bitmap binary").checkpoint()
     # A document has a shingle once, so even one that all have is a small part of the rows.
     sharing = Window.partitionBy("key")
     members = (own.select(F.explode("keys").alias("key"), "node", "n_shingles")
                .withColumns({"pivot": F.min("node").over(sharing), "last": F.max("node").over(sharing)})
                .filter("pivot < last").select("pivot", "node", "n_shingles").distinct().checkpoint())
+    first = (own.filter("n_shingles > 0").groupBy("node")
+             .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("bitmap").alias("bitmap")).checkpoint())
     # A region's parts: every two of them form a cell, and so does a part that is alone.
-    parts = members.groupBy("pivot").agg(F.ceil(F.sum("n_shingles") / part_shingles).cast("int").alias("parts"))
+    parts = members.groupBy("pivot").agg(F.ceil(F.sum(F.col("n_shingles") + _EACH) / part_shingles).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
-        "pivot", F.least("part", other).alias("low"), F.greatest("part", other).alias("high")))
-    placed = (members.join(parts, "pivot").withColumn("part", part).withColumn("cells", cells)
-              .groupBy("node").agg(F.flatten(F.collect_list("cells")).alias("cells")))
-    first = own.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).checkpoint()
-    wanted = first.join(placed, "node").filter("doc_id is not null").checkpoint()
+    others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    met = (members.select("pivot", "node").join(parts, "pivot").select("pivot", "node", part.alias("part"), others.alias("other"))
+           .select("pivot", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node")
+           .join(first.select("node", "n_shingles", "bitmap"), "node"))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cell, cell_type = ["pivot", "low", "high"], "pivot long, low int, high int"
+
+    def in_cells(rows: DataFrame) -> DataFrame:
+        return rows.repartition(n, *cell).sortWithinPartitions(*cell, "node")
+
+    def sieve(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows[[*cell, "node"]][may_have_partner(list(rows["bitmap"]), rows["n_shingles"].to_numpy(), percent)]
+    placed = (in_cells(met).mapInPandas(_by_cell(sieve), f"{cell_type}, node long")
+              .groupBy("node").agg(F.collect_list(F.struct(*cell)).alias("cells")))
+    wanted = first.select("node", "doc_id").join(placed, "node").filter("doc_id is not null").checkpoint()
 
     def with_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = shingle_sets(batch["text"], words)
             same = [_digest(s) == node for s, node in zip(sets, batch["node"])]  # ids may repeat with other texts
             yield batch.assign(shingles=[s.tobytes() for s in sets])[["node", "cells", "shingles"]][same]
-    cell = "struct<pivot:long,low:int,high:int>"
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        nodes = rows["node"].to_numpy()
+        links = link_region([np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]], percent) if len(rows) > 1 else []
+        a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        return pd.DataFrame({"a": nodes[a], "b": nodes[b]})
     filled = (keep_likely(texts, "doc_id", wanted).join(wanted, "doc_id").select("node", "cells", "text")
-              .mapInPandas(with_shingles, f"node long, cells array<{cell}>, shingles binary")
+              .mapInPandas(with_shingles, f"node long, cells array<struct<{cell_type}>>, shingles binary")
               .select(F.explode("cells").alias("cell"), "node", "shingles").select("cell.*", "node", "shingles"))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = (filled.repartition(n, "pivot", "low", "high").sortWithinPartitions("pivot", "low", "high", "node")
-             .mapInPandas(_link_cells(percent), "a long, b long"))
+    links = in_cells(filled).mapInPandas(_by_cell(link), "a long, b long")
     # Components are named after a set; each gets the smallest id of its documents.
     named = first.join(connect(links), "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -108,9 +108,9 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reposi
 
 
 def _with_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``docs`` with their ``spans``, null without a finding."""
+    """``docs``, which have their ``_key``, with their ``_spans``, null without a finding."""
     found = found.select(F.col("doc_id").alias("_found_id"), F.col("text_key").alias("_found_key"), F.col("spans").alias("_spans"))
-    return docs.join(found, F.col("_found_id").eqNullSafe(F.col("doc_id")) & (F.col("_found_key") == text_key(F.col("text"))), "left")
+    return docs.join(found, F.col("_found_id").eqNullSafe(F.col("doc_id")) & (F.col("_found_key") == F.col("_key")), "left")
 
 
 def secret_digests(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def secret_digests(docs: DataFrame, found: DataFrame) -> DataFrame:
     def n_of(kind: str) -> Column:
         return n(lambda s: s["kind"] == kind)
     empty = F.array().cast(found.schema["spans"].dataType)
-    return (_with_spans(docs.select("doc_id", "text"), found).withColumn("spans", F.coalesce("_spans", empty))
+    return (_with_spans(docs.select("doc_id", text_key(F.col("text")).alias("_key")), found).withColumn("spans", F.coalesce("_spans", empty))
             .select("doc_id", *[n_of(k).alias(f"n_{k}") for k in BASE_KINDS],
                     F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "mixed")), 256).alias("base_sha256"),
                     listed(F.col("spans")).alias("spans"), n(lambda s: s["live"]).alias("n_live"),
@@ -145,7 +145,7 @@ def mask_secrets(docs: DataFrame, found: DataFrame, mark: str = "[secret]") -> D
                 between(last, F.size(chars)))
         return F.transform(F.array(F.split(text, "")), pieces)[0]
     live = F.filter("_spans", lambda s: s["live"])
-    masked = _with_spans(docs, found).withColumn("_live", F.when(F.size(live) > 0, live)).withColumn(
+    masked = _with_spans(docs.withColumn("_key", text_key(F.col("text"))), found).withColumn("_live", F.when(F.size(live) > 0, live)).withColumn(
         "text", F.when(F.col("_live").isNull(), F.col("text")).otherwise(cut(F.col("text"), F.col("_live"))))
     return masked.withColumn("n_chars", F.when(F.col("_live").isNull(), F.col("n_chars")).otherwise(
         F.length("text").cast("long"))).select(*docs.columns)

@@ -65,7 +65,8 @@ def split_points(x: np.ndarray) -> list[np.ndarray]:
     return out
 
 
-def _grow(bins, residual, rows, cols, points, p: BoostParams) -> Tree:
+def _grow(bins, residual, rows, cols, points, p: BoostParams) -> tuple[Tree, np.ndarray]:
+    """The tree fitted to ``residual``, and the leaf of each of ``rows``."""
     feature, threshold, left, right, value = [-1], [0.0], [-1], [-1], [0.0]
     node_of = np.zeros(len(rows), dtype=np.int64)
     active = np.array([0])
@@ -136,7 +137,7 @@ def _grow(bins, residual, rows, cols, points, p: BoostParams) -> Tree:
         member[idx[~moving]] = False
         active = np.array(next_active)
     return Tree(np.array(feature), np.array(threshold), np.array(left), np.array(right),
-                np.array(value))
+                np.array(value)), node_of
 
 
 def fit(x: np.ndarray, y: np.ndarray, p: BoostParams, score_x: np.ndarray | None = None,
@@ -165,9 +166,9 @@ def fit(x: np.ndarray, y: np.ndarray, p: BoostParams, score_x: np.ndarray | None
         rows = np.arange(n) if n_rows >= n else np.sort(rng.choice(n, n_rows, replace=False))
         cols = (np.arange(n_features) if n_cols >= n_features
                 else np.sort(rng.choice(n_features, n_cols, replace=False)))
-        tree = _grow(bins, y - fitted, rows, cols, points, p)
+        tree, leaves = _grow(bins, y - fitted, rows, cols, points, p)
         trees.append(tree)
-        fitted += tree.predict(x)
+        fitted += tree.value[leaves] if len(rows) == n else tree.predict(x)
         if scored is not None:
             scored += tree.predict(score_x)
             if t in record_at:

@@ -203,6 +203,17 @@ def predict_in_tasks(work: DataFrame, group_cols: list[str], features: list[str]
             .applyInPandas(run, out_schema))
 
 
+def predict_folds(folded: DataFrame, tasks: DataFrame, features: list[str], keys=("segment",),
+                  label: str = "case_count", date: str = "application_date", folds: int = 5) -> DataFrame:
+    """Every row of ``folded`` with the ``prediction`` of a model that its own ``fold`` had
+    no part in. A series with a single fold has no such model and no rows here."""
+    held_out = tasks.withColumn("holdout_fold", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
+    several = folded.groupBy(*keys).agg(F.max("fold").alias("_last")).filter("_last > 0").drop("_last")
+    work = (folded.join(F.broadcast(several), list(keys)).join(F.broadcast(held_out), list(keys))
+            .withColumns({"_fit": F.col("fold") != F.col("holdout_fold"), "_score": F.col("fold") == F.col("holdout_fold")}))
+    return predict_in_tasks(work, [*keys, "holdout_fold"], features, label, date, carry=(label,))
+
+
 def fit_models(rows: DataFrame, tasks: DataFrame, features: list[str], keys=("segment",),
                label: str = "case_count", date: str = "application_date") -> DataFrame:
     """Fit one model per task on all of its series' ``rows``; the model table

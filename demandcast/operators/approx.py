@@ -43,12 +43,10 @@ def case_count_quantiles(df: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Da
 
 
 def score_deciles(eligible_scores: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Approximate deciles of public scores, one row per decile."""
+    """Approximate deciles of public scores, one row per decile; NULL without scores."""
     qs = [round(0.1 * i, 1) for i in range(1, 10)]
     stats = eligible_scores.agg(
         F.percentile_approx("public_score", qs, accuracy).alias("_q"),
         F.count(F.lit(1)).alias("submissions"))
-    pairs = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("quantile"), F.col("_q").alias("score"))
-    return (stats.select(F.explode(pairs).alias("_p"), "submissions")
-            .select(F.col("_p.quantile").alias("quantile"), F.col("_p.score").alias("score"),
-                    "submissions"))
+    return (stats.select("_q", "submissions", F.posexplode(F.array(*[F.lit(q) for q in qs])).alias("_i", "quantile"))
+            .select("quantile", F.get("_q", F.col("_i")).alias("score"), "submissions"))

@@ -84,13 +84,16 @@ def score_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def score_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
-    """MAPE per score period and segment, and combined per period."""
+    """MAPE per score period and segment, and combined per period. A period in which a
+    segment has no scored rows has no combined score either."""
     periods = hz.label_score_period(read_table(spark, source_dir, "horizon"))
     matched = (matched_baseline(spark, source_dir).where("has_forecast AND has_actual")
                .join(periods.select("application_date", "segment", "period"),
                      ["application_date", "segment"]))
-    per = metrics.mape(matched, keys=("period", "segment")).select("period", "segment", "mape",
-                                                                  "scored_rows")
+    every = periods.select("segment").distinct().select(
+        F.explode(F.array(F.lit("public"), F.lit("private"))).alias("period"), "segment")
+    per = (every.join(metrics.mape(matched, keys=("period", "segment")), ["period", "segment"], "left")
+           .select("period", "segment", "mape", F.coalesce("scored_rows", F.lit(0)).alias("scored_rows")))
     combined = metrics.combined_mape(per, ("period",), ("scored_rows",))
     cols = ["period", "segment", "mape", "scored_rows"]
     return per.select(*cols).unionByName(combined.select(*cols))

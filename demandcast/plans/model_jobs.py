@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.numeric import whole_count
-from demandcast.modeling import tuning
+from demandcast.modeling import tuning, validation
 from demandcast.operators import metrics
 from demandcast.operators import series as ser
 from demandcast.operators import weather
@@ -161,13 +161,8 @@ def horizon_features(spark: SparkSession, source_dir: str, history: DataFrame) -
     return weather.minmax_scale(raw, list(weather.WEATHER_NAMES), by=KEYS, fit_on=history_raw)
 
 
-def forecast_horizon(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Forecast every horizon row with each segment's best grid candidate,
-    refitted on all of the segment's rows, and write the forecast CSV.
-
-    Counts are predictions rounded half to even with negatives set to 0; a
-    segment without history gets 0.
-    """
+def tuned_forecast(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The model rows, each segment's best parameters as tasks, and the written forecast."""
     rows = model_rows(spark, source_dir)
     best = pick_best(grid_search(spark, source_dir, rows))
     tasks = best.select(*KEYS, "candidate", "max_depth", "learning_rate",
@@ -185,7 +180,49 @@ def forecast_horizon(spark: SparkSession, source_dir: str) -> DataFrame:
                    F.lit(0).cast("long")).alias(LABEL))
     path = table_path(spark, "forecast_file", source_dir)
     hz.write_forecast_file(forecast, path)
-    return hz.read_forecast_file(spark, path)
+    return rows, tasks, hz.read_forecast_file(spark, path)
+
+
+def forecast_horizon(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast every horizon row with each segment's best grid candidate,
+    refitted on all of the segment's rows, and write the forecast CSV.
+
+    Counts are predictions rounded half to even with negatives set to 0; a
+    segment without history gets 0.
+    """
+    return tuned_forecast(spark, source_dir)[2]
+
+
+def forecast_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The forecast with an 80% prediction interval for each day.
+
+    The interval comes from the errors that models with the forecast's parameters make on
+    training folds which they haven't seen, on the same weekday in the same segment.
+    """
+    rows, tasks, forecast = tuned_forecast(spark, source_dir)
+    folded = ser.assign_folds(_train(rows))
+    predicted = tuning.predict_folds(folded, tasks, FEATURE_COLUMNS, KEYS, LABEL, DATE)
+    return validation.with_intervals(forecast, predicted)
+
+
+def rolling_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three-month forecasts replayed from every past month start, scored by lead month
+    beside the weekday mean known at that time."""
+    rows = write_table(features(spark, source_dir), table_path(spark, "backtest_rows", source_dir))
+    replayed = validation.replay_origins(rows)
+    tasks = tuning.task_table(rows, [{"candidate": 1, "max_depth": 3, "learning_rate": 0.1, "n_trees": 300}])
+    work = replayed.join(F.broadcast(tasks), KEYS).withColumns({"_fit": ~F.col("ahead"), "_score": F.col("ahead")})
+    predicted = write_table(tuning.predict_in_tasks(work, [*KEYS, "origin"], FEATURE_COLUMNS, LABEL, DATE, carry=(LABEL,)),
+                            table_path(spark, "backtest_predictions", source_dir))
+    return validation.score_replays(replayed, predicted)
+
+
+def feature_elimination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove one feature at a time, the one that the models rely on least, and score each
+    set by cross-validation. The result is written."""
+    folded = write_table(ser.assign_folds(_train(model_rows(spark, source_dir))), table_path(spark, "elimination_rows", source_dir))
+    steps = validation.eliminate_features(folded, FEATURE_COLUMNS, table_path(spark, "elimination_steps", source_dir))
+    return write_table(steps, table_path(spark, "feature_elimination", source_dir))
 
 
 #: The jobs this module offers, by name.
@@ -196,4 +233,7 @@ JOBS = [
     "best_grid_candidate",
     "random_search_cv",
     "forecast_horizon",
+    "forecast_intervals",
+    "rolling_backtest",
+    "feature_elimination",
 ]

@@ -22,11 +22,16 @@ periods AS (
     FROM horizon h JOIN (SELECT segment, min(application_date) AS start FROM horizon GROUP BY segment) s
       ON s.segment = h.segment
 ),
-per AS (
+scored AS (
     SELECT pr.period, m.segment, 100 * avg(abs(a - p) / a) FILTER (WHERE a IS NOT NULL AND a <> 0 AND p IS NOT NULL) AS mape,
        count(*) FILTER (WHERE a IS NOT NULL AND a <> 0 AND p IS NOT NULL) AS scored_rows
     FROM matched m JOIN periods pr ON pr.application_date = m.application_date AND pr.segment = m.segment
     GROUP BY ALL
+),
+per AS (
+    SELECT p.period, s.segment, mape, coalesce(scored_rows, 0) AS scored_rows
+    FROM (VALUES ('public'), ('private')) p(period) CROSS JOIN (SELECT DISTINCT segment FROM horizon) s
+    LEFT JOIN scored ON scored.period = p.period AND scored.segment = s.segment
 )
 SELECT period, segment, mape, scored_rows FROM per
 UNION ALL

@@ -24,6 +24,10 @@ DAILY_SERIES = _schema(
     ("application_date", DateType()), ("segment", IntegerType()),
     ("case_count", LongType()))
 
+BRANCHES = _schema(
+    ("branch_id", LongType()), ("state", StringType()),
+    ("opened_on", DateType()), ("closed_on", DateType()))
+
 TEAMS = _schema(
     ("team_id", LongType()), ("team_name", StringType()),
     ("country", StringType()), ("registered_at", TimestampType()))
@@ -74,6 +78,7 @@ FORECAST = _schema(
 
 INPUT_SCHEMAS = {
     "applications": APPLICATIONS,
+    "branches": BRANCHES,
     "teams": TEAMS,
     "submissions": SUBMISSIONS,
     "forecast_rows": FORECAST_ROWS,

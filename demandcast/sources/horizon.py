@@ -88,7 +88,7 @@ def write_forecast_file(forecast: DataFrame, path: str) -> str:
     """
     ordered = forecast.select(F.col("id").cast("int"), F.col("application_date").cast("date"),
                               F.col("segment").cast("int"), F.col("case_count").cast("long"))
-    (ordered.coalesce(1).sortWithinPartitions("id").write.mode("overwrite")
+    (ordered.repartition(1).sortWithinPartitions("id").write.mode("overwrite")
      .option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path))
     return path
 

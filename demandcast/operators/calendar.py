@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.functions.dates import calendar_parts, expanded_date_parts
+from demandcast.functions.dates import calendar_parts, expanded_date_parts, weekday
 
 # Region codes whose holidays count as regional holidays (TN is listed twice;
 # repeats are harmless).
@@ -64,3 +64,42 @@ def add_calendar_parts(df: DataFrame, date: str = "application_date") -> DataFra
 def expand_date(df: DataFrame, date: str = "application_date") -> DataFrame:
     """Add the thirteen calendar attributes of ``expanded_date_parts``."""
     return df.withColumns(expanded_date_parts(date))
+
+
+# The state whose holidays a region code stands for.
+REGION_STATES = {
+    "AP": "ANDHRA PRADESH", "AS": "ASSAM", "BR": "BIHAR", "CG": "CHHATTISGARH", "DL": "DELHI", "GJ": "GUJARAT",
+    "HR": "HARYANA", "JH": "JHARKHAND", "KA": "KARNATAKA", "KL": "KERALA", "MH": "MAHARASHTRA", "MP": "MADHYA PRADESH",
+    "OD": "ORISSA", "PB": "PUNJAB", "RJ": "RAJASTHAN", "TG": "TELANGANA", "TN": "TAMIL NADU", "TR": "TRIPURA",
+    "UK": "UTTARAKHAND", "UP": "UTTAR PRADESH", "WB": "WEST BENGAL",
+}
+
+
+def holiday_lift(clean: DataFrame, holidays: DataFrame, region_states=REGION_STATES) -> DataFrame:
+    """How the cases of each segment and state on its own regional holidays compare with
+    those on its ordinary days of the same weekdays.
+
+    National holidays are neither. A holiday on a weekday without ordinary days has no
+    expected count and is left out. ``lift`` is NULL where nothing is expected.
+    """
+    states = F.create_map(*[F.lit(x) for pair in region_states.items() for x in pair])
+    regional = (holidays.select(F.col(HOLIDAY_DATE).alias("application_date"),
+                                F.try_element_at(states, F.upper(F.trim("region"))).alias("state"))
+                .where("state IS NOT NULL").distinct().withColumn("_regional", F.lit(True)))
+    national = national_dates(holidays).select(F.col(HOLIDAY_DATE).alias("application_date"))
+    totals = (clean.groupBy("segment", "state", "application_date").agg(F.sum("case_count").alias("_cases"))
+              .withColumn("_weekday", weekday("application_date")))
+    days = totals.join(national, "application_date", "left_anti").join(regional, ["application_date", "state"], "left")
+    ordinary = F.avg(F.when(F.col("_regional").isNull(), F.col("_cases")))
+    # All days of a weekday together: their holidays expect what its ordinary days had.
+    by_weekday = days.groupBy("segment", "state", "_weekday").agg(
+        ordinary.alias("_expected"), F.count("_regional").alias("_days"), F.sum(F.when(F.col("_regional"), F.col("_cases"))).alias("_actual"))
+    met = F.col("_expected").isNotNull() & (F.col("_days") > 0)
+    sums = by_weekday.groupBy("segment", "state").agg(
+        F.coalesce(F.sum(F.when(met, F.col("_days"))), F.lit(0)).alias("regional_days"),
+        F.coalesce(F.sum(F.when(met, F.col("_actual"))), F.lit(0)).alias("actual_cases"),
+        F.coalesce(F.sum(F.when(met, F.col("_days") * F.col("_expected"))), F.lit(0.0)).alias("expected_cases"))
+    # A state whose days are all national holidays still has its row.
+    return (totals.select("segment", "state").distinct().join(sums, ["segment", "state"], "left")
+            .fillna(0, ["regional_days", "actual_cases", "expected_cases"])
+            .withColumn("lift", F.try_divide("actual_cases", F.when(F.col("expected_cases") != 0, F.col("expected_cases")))))

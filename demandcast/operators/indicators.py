@@ -121,3 +121,35 @@ def indicator_coverage(sources: dict[str, DataFrame]) -> DataFrame:
                         F.col("_latest.value").alias("latest_value")))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def demand_by_indicator(clean: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
+    """Rank correlation between states' cases in a fiscal year (from 1 April) and their
+    latest indicator value at its start, per segment, year and indicator.
+
+    Equal values share their mean rank. NULL for fewer than three states, or where either
+    side has only equal values.
+    """
+    year = F.trunc(F.add_months("application_date", -3), "year")
+    cases = (clean.groupBy("segment", F.add_months(year, 3).alias("fiscal_year"), canonical_state(F.col("state")).alias("state"))
+             .agg(F.sum("case_count").alias("cases")))
+    years = cases.select("segment", "fiscal_year").distinct()
+    values = None
+    for name, df in sources.items():
+        one = df.where("value IS NOT NULL").select(F.lit(name).alias("indicator"), canonical_state(F.col("state")).alias("state"),
+                                                   "period_start", "value")
+        values = one if values is None else values.unionByName(one)
+    known = (cases.join(values, "state").where(F.col("period_start") <= F.col("fiscal_year"))
+             .groupBy("segment", "fiscal_year", "indicator", "state", "cases")
+             .agg(F.max(F.struct("period_start", "value"))["value"].alias("value")))
+    group = ["segment", "fiscal_year", "indicator"]
+
+    def mean_rank(c: str) -> Column:
+        return (F.rank().over(Window.partitionBy(*group).orderBy(c))
+                + (F.count(F.lit(1)).over(Window.partitionBy(*group, c)) - 1) / F.lit(2.0))
+    ranked = known.withColumns({"_a": mean_rank("cases"), "_b": mean_rank("value")})
+    usable = (F.count(F.lit(1)) >= 3) & (F.min("_a") < F.max("_a")) & (F.min("_b") < F.max("_b"))
+    found = ranked.groupBy(*group).agg(F.count(F.lit(1)).alias("states"), F.when(usable, F.corr("_a", "_b")).alias("rank_correlation"))
+    every = years.withColumn("indicator", F.explode(F.array(*[F.lit(n) for n in sources])))
+    return every.join(found, group, "left").select("segment", "fiscal_year", "indicator", F.coalesce("states", F.lit(0)).alias("states"),
+                                                   "rank_correlation")

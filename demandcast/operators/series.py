@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandcast.operators.history import identifies_unit
+
 DATE, SEGMENT, COUNT = "application_date", "segment", "case_count"
 
 
@@ -86,3 +88,26 @@ def assign_folds(train: DataFrame, k: int = 5, date: str = DATE, keys=(SEGMENT,)
     most one and earlier folds take the extra rows."""
     w = Window.partitionBy(*keys).orderBy(date)
     return train.withColumn("fold", (F.ntile(k).over(w) - 1).cast("int"))
+
+
+def known_totals(valid_rows: DataFrame) -> DataFrame:
+    """Each day's total as it stood over time: one row per unbroken period in which it
+    stayed the same, from ``known_from`` up to ``known_to`` (NULL for the last).
+
+    A row that names its unit replaces the unit's earlier count from its arrival on (the
+    larger one among those that arrive together); any other row adds to the day's total,
+    exact repeats once. So every arrival changes the total by a fixed amount, and the
+    amounts are summed before and after the shuffle.
+    """
+    keyed = identifies_unit()
+    unit = [DATE, SEGMENT, "state", "branch_id"]
+    versions = valid_rows.where(keyed).groupBy(*unit, "received_at").agg(F.max(COUNT).alias(COUNT))
+    before = F.lag(COUNT, 1, 0).over(Window.partitionBy(*unit).orderBy("received_at"))
+    changes = versions.select(DATE, SEGMENT, "received_at", (F.col(COUNT) - before).alias("_change")).unionByName(
+        valid_rows.where(~keyed).distinct().select(DATE, SEGMENT, "received_at", F.col(COUNT).alias("_change")))
+    day = Window.partitionBy(DATE, SEGMENT).orderBy("received_at")
+    totals = (changes.groupBy(DATE, SEGMENT, "received_at").agg(F.sum("_change").alias("_change"))
+              .withColumn(COUNT, F.sum("_change").over(day)).withColumn("_first", F.row_number().over(day) == 1)
+              .where((F.col("_change") != 0) | F.col("_first")))
+    return totals.select(SEGMENT, DATE, F.col("received_at").alias("known_from"),
+                         F.lead("received_at").over(day).alias("known_to"), F.col(COUNT).cast("long").alias(COUNT))

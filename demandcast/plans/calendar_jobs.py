@@ -10,7 +10,7 @@ from demandcast.functions.dates import weekday
 from demandcast.functions.numeric import safe_ratio
 from demandcast.operators import calendar as cal
 from demandcast.operators import weather
-from demandcast.plans.history_jobs import daily_series
+from demandcast.plans.history_jobs import clean_history, daily_series
 from demandcast.session import table_path
 from demandcast.sources.tables import read_table, write_table
 
@@ -107,6 +107,11 @@ def holiday_effect(spark: SparkSession, source_dir: str) -> DataFrame:
                     safe_ratio("mean_cases", "_other").alias("share_of_other")))
 
 
+def holiday_lift_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cases on each state's own regional holidays against its ordinary days."""
+    return cal.holiday_lift(clean_history(spark, source_dir), read_table(spark, source_dir, "holidays"))
+
+
 def weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean daily total per segment and weekday, and its ratio to the
     segment's overall daily mean."""
@@ -131,5 +136,6 @@ JOBS = [
     "minmax_scale",
     "build_feature_table",
     "holiday_effect",
+    "holiday_lift_by_state",
     "weekday_profile",
 ]

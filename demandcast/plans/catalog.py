@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from demandcast.plans import (
-    calendar_jobs, competition_jobs, forecast_jobs, history_jobs, indicator_jobs,
+    branch_jobs, calendar_jobs, competition_jobs, forecast_jobs, history_jobs, indicator_jobs,
     model_jobs, profile_jobs,
 )
 
 _MODULES = [history_jobs, profile_jobs, calendar_jobs, indicator_jobs, competition_jobs,
-            forecast_jobs, model_jobs]
+            forecast_jobs, model_jobs, branch_jobs]
 
 
 def jobs() -> dict:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from demandcast.operators import history as hist
 from demandcast.operators import profile
 from demandcast.operators.competition import instant
-from demandcast.operators.series import daily_totals
+from demandcast.operators.series import daily_totals, known_totals
 from demandcast.session import table_path
 from demandcast.sources.history import (
     normalised_valid_rows, quarantined_rows, read_applications, read_applications_csv,
@@ -112,6 +112,11 @@ def build_daily_series(spark: SparkSession, source_dir: str) -> DataFrame:
                        table_path(spark, "daily_series", source_dir))
 
 
+def series_as_known_on(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The national daily series as it stood at any past moment."""
+    return known_totals(normalised_valid_rows(read_applications(spark, source_dir)))
+
+
 def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lateness of valid rows (repeats included) per segment and month."""
     valid = normalised_valid_rows(read_applications(spark, source_dir))
@@ -136,6 +141,7 @@ JOBS = [
     "upsert_history_delivery",
     "repair_history",
     "build_daily_series",
+    "series_as_known_on",
     "late_arrivals_report",
     "duplicate_rows_report",
     "restatement_conflicts",

@@ -54,6 +54,12 @@ def indicator_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
                                    "literacy": literacy_long(spark, source_dir)})
 
 
+def demand_vs_economy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far states' cases follow their product and their literacy, by fiscal year."""
+    return ind.demand_by_indicator(clean_history(spark, source_dir), {
+        "state_product": state_product_long(spark, source_dir), "literacy": literacy_long(spark, source_dir)})
+
+
 #: The jobs this module offers, by name.
 JOBS = [
     "load_state_product",
@@ -61,4 +67,5 @@ JOBS = [
     "state_name_reconcile",
     "attach_state_indicators",
     "indicator_coverage",
+    "demand_vs_economy",
 ]

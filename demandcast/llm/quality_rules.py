@@ -109,6 +109,7 @@ def judge(docs: DataFrame, most: float = 0.3, text_col: str = "text", host_col:
     distrusted = F.lit(False)
     for rule in SOFT_RULES:
         distrusted |= F.col(f"fails_{rule}") & (F.col(f"rate_{rule}") > most)
-    return (measured.join(host_rates(measured), "host", "left")
+    # Stored, so that Spark knows the rates' size and can split a host with most documents.
+    return (measured.join(host_rates(measured).checkpoint(), "host", "left")
             .withColumn("kept", ~F.col("base_failed") & ~distrusted)
             .select(*carry, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"))

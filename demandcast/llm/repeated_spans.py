@@ -196,7 +196,8 @@ def _compare_runs(parts: int, length: int):
         done = np.flatnonzero(settled)
         both = np.concatenate((done, shared))
         key = np.concatenate((np.full(len(done), -1), digit[shared].view(np.uint32).astype(np.int64)))
-        yield _spans(docs[both], start[both], start[both] + size[both] + length - 1, key)
+        if len(both):
+            yield _spans(docs[both], start[both], start[both] + size[both] + length - 1, key)
     return run
 
 
@@ -273,7 +274,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     ``kept`` holds the bytes outside all strings of ``length`` bytes (more than ``DIGIT``)
     that also start in a document with a smaller id, judged on the texts as given;
-    ``n_spans`` counts the removed stretches. Ids must be unique longs. Null, empty and short
+    ``n_spans`` counts the removed stretches. Ids must be unique longs; a row without one stays
+    whole and takes nothing from others. Null, empty and short
     texts lose nothing; a string repeated only within its own document stays; of equal
     texts the first stays. Other columns are ignored.
 
@@ -282,7 +284,12 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     spark = docs.sparkSession
     bound_batches(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = keyed_text(docs, id_col, text_col).repartition(parts, "doc_id")
+    every = keyed_text(docs, id_col, text_col)
+    texts = every.filter("doc_id is not null").repartition(parts, "doc_id")
+    whole = F.encode("text", "UTF-8")
+    nameless = every.filter("doc_id is null").select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
+        F.lit(0).cast("long").alias("n_spans"), F.sha2(whole, 256).alias("kept_sha256"), whole.alias("kept"))
 
     def listed(spans: DataFrame) -> DataFrame:
         return spans.groupBy("doc_id").agg(F.collect_list(F.struct("place", "digit")).alias("spans"))
@@ -299,4 +306,4 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     return (texts.join(spans.hint("shuffle_hash"), "doc_id", "left").join(more.hint("shuffle_hash"), "doc_id", "left")
             .select("doc_id", "text", F.concat(F.coalesce("spans", none), F.coalesce("more", none)).alias("spans"))
             .mapInArrow(_cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
-                        "kept binary"))
+                        "kept binary").unionByName(nameless))

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.batches import bound_batches, keyed_text
+from demandcast.llm.batches import bound_batches, keyed_text, map_keyed
 from demandcast.llm.components import connect
 
 _SHINGLES_AT_ONCE = 1 << 16
@@ -62,8 +62,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4, seed: int = 42, id_col
         for batch in batches:
             bits = np.array([fingerprint(t, shingle_words, seed) for t in batch["text"]], dtype=np.uint64)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": bits.view(np.int64)})
-    text = keyed_text(docs, id_col, text_col)
-    return text.mapInPandas(run, f"doc_id {text.schema['doc_id'].dataType.simpleString()}, fingerprint long")
+    return map_keyed(keyed_text(docs, id_col, text_col), "doc_id", run, "fingerprint long")
 
 
 def _ball(bits: int, radius: int) -> list[int]:

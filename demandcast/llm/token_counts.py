@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from demandcast.llm.batches import bound_batches, keyed_text
+from demandcast.llm.batches import bound_batches, keyed_text, map_keyed
 
 #: Characters encoded at once, and those that two neighbours first share.
 CHUNK_CHARS = 1 << 16
@@ -122,6 +122,4 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 512, id_col:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": [len(t.encode()) for t in texts],
                                 "n_tokens": n_tokens, "over_limit": [n > limit for n in n_tokens]})
 
-    text = keyed_text(docs, id_col, text_col)
-    kind = text.schema["doc_id"].dataType.simpleString()
-    return text.mapInPandas(run, f"doc_id {kind}, n_bytes long, n_tokens long, over_limit boolean")
+    return map_keyed(keyed_text(docs, id_col, text_col), "doc_id", run, "n_bytes long, n_tokens long, over_limit boolean")

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.batches import bound_batches
+from demandcast.llm.batches import bound_batches, map_keyed
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, BREAK = range(7)
 #: English, German, French and Spanish words of each closed class.
@@ -112,7 +112,8 @@ def _held_out(doc_id: Column) -> Column:
 
 def learn_insults(sample: DataFrame, odds: float = 50.0, evidence: float = 30.0) -> dict[str, float]:
     """Features whose odds of being in a toxic document are ``odds`` times the usual, and
-    for which chance is ruled out (log-likelihood ratio above ``evidence``).
+    for which chance is ruled out: a log-likelihood ratio above ``evidence``, or above half
+    of what a feature of all toxic documents and no other would have, if that is less.
 
     ``sample``: ``text, toxic``. Equal texts count once. Counting is distributed; what
     comes back are the features that pass, at most some thousands for a bounded sample.
@@ -140,6 +141,7 @@ def learn_insults(sample: DataFrame, odds: float = 50.0, evidence: float = 30.0)
     def surprise(seen: Column, share: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (both * share))).otherwise(0.0)
     total = clean + toxic
+    evidence = min(evidence, toxic * log(total / toxic))
     chosen = (counted.withColumn("weight", F.log((F.col("b") + 0.5) / (toxic + 1) / ((F.col("a") + 0.5) / (clean + 1))))
               .filter((F.col("weight") > log(odds)) & (
                   2 * (surprise(F.col("a"), clean / total) + surprise(F.col("b"), toxic / total)) > evidence)))
@@ -186,7 +188,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_0
             yield pd.DataFrame({"f": [grammar.features(t) for t in batch["text"]], "toxic": batch["toxic"]})
 
     weights = None
-    if insults:
+    if sample.agg(F.count_distinct("toxic")).first()[0] == 2:
         fitted = sample.mapInPandas(measure, "f array<double>, toxic int").toPandas()  # a few numbers per sampled row
         weights = fit_weights(np.stack(fitted["f"]), fitted["toxic"].to_numpy())
 
@@ -199,7 +201,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_0
                 x = np.array([grammar.features(t) for t in batch["text"]]).reshape(len(batch), -1)
                 scores = 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores})
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return (texts.mapInPandas(score, f"doc_id {kind}, score double")
+    return (map_keyed(texts, "doc_id", score, "score double")
             .select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score",
                     (F.col("score") >= threshold).cast("int").alias("predicted")))

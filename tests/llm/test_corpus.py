@@ -359,3 +359,29 @@ def test_jobs_cover_every_row(spark, small_dir):
     n = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).count()
     for job in (queries.count_document_tokens, queries.judge_documents, queries.scan_document_secrets):
         assert job(spark, small_dir).count() == n
+
+
+def test_large_and_missing_ids_pass_through(spark):
+    big = (1 << 53) + 1
+    text = "The very same words stand in both of these rows, from end to end."
+    docs = spark.createDataFrame([(big, text, "a"), (None, text, "a"), (None, None, "a")], "doc_id long, text string, source string").coalesce(1)
+    labels = spark.createDataFrame([(big, 1)], "doc_id long, toxic int")
+    for found in (token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json").decode()), simhash.group_near_copies(docs),
+                  toxicity.score_toxicity(docs, labels), repeated_spans.remove_repeats(docs), quality_rules.judge(docs)):
+        assert sorted(str(r.doc_id) for r in found.collect()) == [str(big), "None", "None"]
+    assert {r.n_removed for r in repeated_spans.remove_repeats(docs).collect()} == {0}
+
+
+def test_few_labels_still_tell_threats(spark):
+    rng = random.Random(13)
+    rows = [(i, prose(rng, 40) + (" I will hurt you." if i % 6 == 0 else ""), int(i % 6 == 0)) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = by_id(toxicity.score_toxicity(table.drop("text").join(table.select("doc_id", "text"), "doc_id"), table.select("doc_id", "toxic")))
+    assert min(got[i].score for i, _, t in rows if t) > max(got[i].score for i, _, t in rows if not t)
+
+
+def test_quality_counts_of_symbols_and_lines(docs, texts):
+    got = by_id(quality_rules.judge(docs))
+    for i, text in enumerate(texts):
+        lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        assert (got[i].n_symbols, got[i].n_dup_lines) == (len(re.findall("[#*$%&|<>]", text or "")), len(lines) - len(set(lines)))

@@ -24,6 +24,7 @@ KINDS = {
     "mixed": (r"""(?:://|(?<![A-Za-z0-9.-])[A-Za-z0-9-]++\.[A-Za-z0-9.-]++/|(?<![A-Za-z0-9+/=.])/[\w.-]++/)[^\s"'<>]*+"""
               r"""|([A-Za-z0-9+/_-]{20,})""", 1, 20),
 }
+_LONG = "[A-Za-z0-9+/_-]{20}"
 BASE_KINDS = ("assign", "access", "hex")
 
 
@@ -40,7 +41,8 @@ def _matches(text: Column, rank: int, kind: str) -> Column:
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
     matches = F.transform(F.filter(found, lambda m: m["length"].isNotNull()), lambda m, i: F.struct(
         F.lit(rank).alias("rank"), i.alias("number"), m["gap"].alias("gap"), m["length"].alias("length"), m["value"].alias("value")))
-    return F.when(text.rlike(pattern), matches)
+    # Most texts have no string that is long enough, which a plain pattern tells sooner.
+    return F.when(text.rlike(_LONG if kind == "mixed" else pattern), matches)
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str | None = None,

@@ -24,8 +24,9 @@ def identifies_unit() -> Column:
     return (F.col("segment") == 2) | (F.coalesce(F.col("branch_id"), F.lit(0)) != 0)
 
 
-def keep_current_rows(rows: DataFrame) -> DataFrame:
-    """Collapse normalised valid rows to the clean history.
+def keep_current_rows(rows: DataFrame, keep=()) -> DataFrame:
+    """Collapse normalised valid rows to the clean history. Columns named in ``keep``,
+    which must follow from the unit-day, stay beside it.
 
     One hash aggregation does both jobs: rows that identify their unit group by
     unit-day; other rows group by all their columns, so only exact repeats
@@ -40,12 +41,12 @@ def keep_current_rows(rows: DataFrame) -> DataFrame:
 
     grouped = (rows
                .groupBy(*UNIT_DAY, own("case_count").alias("_count"),
-                        own("received_at").alias("_received"), own("zone").alias("_zone"))
+                        own("received_at").alias("_received"), own("zone").alias("_zone"), *keep)
                .agg(F.max(F.struct("received_at", "case_count", "zone")).alias("_v")))
     return grouped.select("application_date", "segment", "branch_id", "state",
                           F.col("_v.zone").alias("zone"),
                           F.col("_v.case_count").alias("case_count"),
-                          F.col("_v.received_at").alias("received_at"))
+                          F.col("_v.received_at").alias("received_at"), *keep)
 
 
 # The zone that each state belongs to. ORISSA's rule applies
@@ -124,40 +125,50 @@ def repair_history(clean: DataFrame, zone_rules=ZONE_RULES,
 
 
 PARTITION_COLUMN = "application_month"
+#: The stored history is partitioned by month and, within it, by a hash of the unit.
+LAYOUT = [PARTITION_COLUMN, "unit_bucket"]
+BUCKETS = 8
 
-#: The stored clean history: clean columns plus the partition column.
-STORED_SCHEMA = T.StructType([*CLEAN_HISTORY.fields,
-                              T.StructField(PARTITION_COLUMN, T.StringType())])
+#: The stored clean history: clean columns plus the partition columns.
+STORED_SCHEMA = T.StructType([*CLEAN_HISTORY.fields, T.StructField(LAYOUT[0], T.StringType()),
+                              T.StructField(LAYOUT[1], T.IntegerType())])
 
 
 def with_partition(df: DataFrame) -> DataFrame:
-    """Add the storage partition of the clean history: the application month."""
+    """Add the application month, the storage partition of dated tables."""
     return df.withColumn(PARTITION_COLUMN, F.date_format(F.trunc("application_date", "month"),
                                                          "yyyy-MM"))
 
 
-#: The valid rows of every delivery, as stored: clean columns, month and delivery number.
+def laid_out(rows: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``LAYOUT``, shuffled so that each stored partition comes
+    from one task and so is one file, however many tasks there are."""
+    bucket = F.pmod(F.xxhash64("state", "branch_id"), F.lit(BUCKETS)).cast("int")
+    return with_partition(rows).withColumn(LAYOUT[1], bucket).repartition(*LAYOUT)
+
+
+#: The valid rows of every delivery, as stored: clean columns, layout and delivery number.
 VERSIONS_SCHEMA = T.StructType([*STORED_SCHEMA.fields, T.StructField("delivery", T.LongType())])
 
 
 def merge_delivery(spark, table_path: str, versions_path: str, rows: DataFrame, delivery: int) -> list[str]:
     """Merge the normalised valid ``rows`` of one delivery into the clean history at
-    ``table_path`` (Parquet, partitioned by application month); returns the months
-    rewritten.
-
-    All valid rows are kept at ``versions_path`` by month and delivery number. The months
-    that a delivery touches are rebuilt from there and replaced; others are neither read
-    nor written. The clean table is never its own source, so a stop at any point loses
-    nothing: merging the same delivery again replaces its stored rows by equal ones and
-    rebuilds the same months in full.
+    ``table_path`` (Parquet, partitioned by ``LAYOUT``); returns the months touched.
+
+    All valid rows are kept at ``versions_path`` by partition and delivery number. The
+    partitions that a delivery touches, one bucket for a single late row, are rebuilt from
+    there and replaced; others are neither read nor written. The clean table is never its own
+    source, so a stop at any point loses nothing: merging the same delivery again replaces its
+    stored rows by equal ones and rebuilds the same partitions in full.
     """
-    kept = with_partition(rows.select(*CLEAN_COLUMNS)).withColumn("delivery", F.lit(delivery).cast("long"))
+    kept = laid_out(rows.select(*CLEAN_COLUMNS)).withColumn("delivery", F.lit(delivery).cast("long"))
     (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION_COLUMN, "delivery").parquet(versions_path))
+     .partitionBy(*LAYOUT, "delivery").parquet(versions_path))
     versions = spark.read.schema(VERSIONS_SCHEMA).parquet(versions_path)
-    months = [r[0] for r in versions.where(F.col("delivery") == delivery).select(PARTITION_COLUMN).distinct().collect()]
-    if months:
-        touched = versions.where(F.col(PARTITION_COLUMN).isin(months)).select(*CLEAN_COLUMNS)
-        (with_partition(keep_current_rows(touched)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COLUMN).parquet(table_path))
-    return months
+    place = F.concat_ws("/", *LAYOUT)  # of partition columns only, so Spark reads just these
+    touched = [r[0] for r in versions.where(F.col("delivery") == delivery).select(place).distinct().collect()]
+    if touched:
+        rebuilt = keep_current_rows(versions.where(place.isin(touched)).repartition(*LAYOUT), LAYOUT)
+        (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*LAYOUT).parquet(table_path))
+    return sorted({t.split("/")[0] for t in touched})

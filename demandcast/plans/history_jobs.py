@@ -44,11 +44,11 @@ def daily_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_totals(clean_history(spark, source_dir)).checkpoint(eager=True)
 
 
-def write_clean_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write clean-history rows partitioned by application month (the layout
-    the delivery merge rewrites in place) and return them read back."""
-    stored = write_table(hist.with_partition(rows), path, [hist.PARTITION_COLUMN])
-    return stored.select(*hist.CLEAN_COLUMNS)
+def write_clean_table(valid_rows: DataFrame, path: str) -> DataFrame:
+    """Write the current rows of ``valid_rows`` in the layout of the stored history and
+    return them read back. One shuffle serves both the choice of rows and the layout."""
+    current = hist.keep_current_rows(hist.laid_out(valid_rows), hist.LAYOUT)
+    return write_table(current, path, hist.LAYOUT).select(*hist.CLEAN_COLUMNS)
 
 
 def ingest_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,8 +56,7 @@ def ingest_history(spark: SparkSession, source_dir: str) -> DataFrame:
     one current row per unit-day and write the clean history table."""
     raw = read_applications(spark, source_dir)
     write_table(quarantined_rows(raw), table_path(spark, "history_quarantine", source_dir))
-    clean = hist.keep_current_rows(normalised_valid_rows(raw))
-    return write_clean_table(clean, table_path(spark, "clean_history", source_dir))
+    return write_clean_table(normalised_valid_rows(raw), table_path(spark, "clean_history", source_dir))
 
 
 def ingest_history_csv(spark: SparkSession, csv_path: str) -> DataFrame:
@@ -66,8 +65,7 @@ def ingest_history_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     raw, malformed = read_applications_csv(spark, csv_path)
     write_table(malformed, table_path(spark, "history_malformed_lines", csv_path))
     write_table(quarantined_rows(raw), table_path(spark, "history_quarantine", csv_path))
-    return write_clean_table(hist.keep_current_rows(normalised_valid_rows(raw)),
-                             table_path(spark, "clean_history", csv_path))
+    return write_clean_table(normalised_valid_rows(raw), table_path(spark, "clean_history", csv_path))
 
 
 def quarantine_history_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -90,7 +88,7 @@ def upsert_history_delivery(spark: SparkSession, source_dir: str,
     versions = table_path(spark, "history_versions", source_dir)
     for table in (path, versions):  # start from empty tables, whatever an earlier run left
         schema = hist.STORED_SCHEMA if table == path else hist.VERSIONS_SCHEMA
-        parts = [hist.PARTITION_COLUMN] if table == path else [hist.PARTITION_COLUMN, "delivery"]
+        parts = hist.LAYOUT if table == path else [*hist.LAYOUT, "delivery"]
         spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(*parts).parquet(table)
     hist.merge_delivery(spark, path, versions, normalised_valid_rows(raw.where(before)), 0)
     delivery = raw.where(~before)

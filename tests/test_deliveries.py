@@ -27,13 +27,30 @@ def test_merge_repairs_a_month_lost_in_a_stop(spark, small_dir):
     hist.merge_delivery(spark, clean, versions, second, 1)
     expected = spark_rows(hist.keep_current_rows(rows))
     assert spark_rows(spark.read.schema(hist.STORED_SCHEMA).parquet(clean).select(*hist.CLEAN_COLUMNS)) == expected
-    # As a stop between removing a month and writing it anew would leave the table.
-    (spark.createDataFrame([], hist.STORED_SCHEMA).write.mode("overwrite")
-     .partitionBy(hist.PARTITION_COLUMN).parquet(clean))
+    # As a stop between removing the touched partitions and writing them anew would leave the table.
+    touched = hist.laid_out(second).select(*hist.LAYOUT).distinct()
+    left = spark.read.schema(hist.STORED_SCHEMA).parquet(clean).join(touched, hist.LAYOUT, "left_anti").checkpoint()
+    left.write.mode("overwrite").partitionBy(*hist.LAYOUT).parquet(clean)
+    assert spark.read.schema(hist.STORED_SCHEMA).parquet(clean).count() < len(expected)
     hist.merge_delivery(spark, clean, versions, second, 1)
     assert spark_rows(spark.read.schema(hist.STORED_SCHEMA).parquet(clean).select(*hist.CLEAN_COLUMNS)) == expected
 
 
+def test_a_late_row_rewrites_one_partition(spark, small_dir):
+    rows = normalised_valid_rows(read_applications(spark, small_dir)).where("application_date < '2017-07-01'").checkpoint()
+    clean, versions = folder(spark, "clean"), folder(spark, "versions")
+    hist.merge_delivery(spark, clean, versions, rows, 0)
+    files = lambda: set(spark.read.schema(hist.STORED_SCHEMA).parquet(clean).inputFiles())
+    before = files()
+    assert len(before) == hist.laid_out(rows).select(*hist.LAYOUT).distinct().count()  # one file for each partition
+    late = (rows.where("segment = 1 and branch_id > 0").orderBy("application_date", "branch_id").limit(1)
+            .withColumns({"case_count": F.lit(12345).cast("long"), "received_at": F.expr("received_at + INTERVAL 900 DAYS")})).checkpoint()
+    assert hist.merge_delivery(spark, clean, versions, late, 1) == ["2017-04"]
+    assert len(before - files()) == len(files() - before) == 1
+    expected = spark_rows(hist.keep_current_rows(rows.unionByName(late)))
+    assert spark_rows(spark.read.schema(hist.STORED_SCHEMA).parquet(clean).select(*hist.CLEAN_COLUMNS)) == expected
+
+
 def write_lines(spark, lines):
     path = folder(spark, "csv")
     spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(path)

@@ -86,3 +86,23 @@ def test_score_deciles_within_rank_error(spark, data_dir, scale):
         assert r.submissions == len(scores)
         assert not math.isnan(r.score)
         assert _within_rank(scores, r.score, r.quantile), (r.quantile, r.score)
+
+
+def test_deciles_without_scores(spark):
+    from demandcast.operators.approx import score_deciles
+    got = sorted(score_deciles(spark.createDataFrame([], "public_score double")).collect())
+    assert [(r.quantile, r.score, r.submissions) for r in got] == [(round(0.1 * i, 1), None, 0) for i in range(1, 10)]
+
+
+def test_a_period_that_lacks_a_segment_has_no_combined_score(spark, small_dir, tmp_path):
+    import os
+
+    from demandcast.plans.forecast_jobs import score_by_period
+    for name in ("applications", "horizon", "actuals"):
+        table = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        if name == "actuals":  # segment 2 has results for its first month only
+            table = table.where("segment = 1 or application_date < '2019-08-01'")
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {(r.period, r.segment): (r.mape, r.scored_rows) for r in score_by_period(spark, str(tmp_path)).collect()}
+    assert len(got) == 6 and got["private", 2] == (None, 0) and got["private", None][0] is None
+    assert got["private", None][1] == got["private", 1][1] > 0 and got["public", None][0] is not None

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.operators import approx, competition as comp
+from demandcast.operators import approx, competition as comp, copies
 from demandcast.session import table_path
 from demandcast.sources.horizon import label_score_period
 from demandcast.sources.tables import read_table, write_table
@@ -72,6 +72,15 @@ def consensus_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
                           read_table(spark, source_dir, "horizon"))
 
 
+def copied_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid submissions that repeat at least 90% of another team's earlier forecast."""
+    valid = (statuses(spark, source_dir).where("status = 'valid'").select("submission_id")
+             .join(read_table(spark, source_dir, "submissions"), "submission_id")
+             .select("submission_id", "team_id", "submitted_at").checkpoint())
+    return copies.copied_forecasts(valid, read_table(spark, source_dir, "forecast_rows"),
+                                   read_table(spark, source_dir, "horizon").select("id").distinct().count())
+
+
 def duplicate_team_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Team names equal up to case and white space."""
     return comp.duplicate_team_names(read_table(spark, source_dir, "teams"))
@@ -96,6 +105,7 @@ JOBS = [
     "leaderboard_private",
     "team_progress",
     "consensus_forecast",
+    "copied_forecasts",
     "duplicate_team_names",
     "submission_activity_daily",
     "approx_score_quantiles",

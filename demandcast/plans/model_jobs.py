@@ -7,11 +7,12 @@ instead of recomputing the roll-up of the whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.numeric import whole_count
-from demandcast.modeling import tuning, validation
+from demandcast.modeling import comparison, tuning, validation
+from demandcast.modeling.baseline import predict_weekday_mean
 from demandcast.operators import metrics
 from demandcast.operators import series as ser
 from demandcast.operators import weather
@@ -53,10 +54,8 @@ def fit_boosted_trees(spark: SparkSession, source_dir: str, max_depth: int = 3,
                      n_trees)
 
 
-def predict_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predict each segment's test rows with the model fitted on its training
-    rows; missing features take the training rows' means."""
-    rows = model_rows(spark, source_dir)
+def holdout_predictions(spark: SparkSession, source_dir: str, rows: DataFrame) -> DataFrame:
+    """Boosted trees' predictions for ``rows``' test rows."""
     models = fit_trees(spark, source_dir, rows)
     test = rows.where(F.col("split") == "test")
     predicted = tuning.predict_with_models(models, test, FEATURE_COLUMNS, _train(rows), KEYS, DATE,
@@ -64,6 +63,41 @@ def predict_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
     return predicted.select(DATE, "segment", F.col(LABEL).cast("long"), "prediction")
 
 
+def predict_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predict each segment's test rows with the model fitted on its training
+    rows; missing features take the training rows' means."""
+    return holdout_predictions(spark, source_dir, model_rows(spark, source_dir))
+
+
+def model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Six ways to predict the same held-out days, ranked by their error in each segment:
+    the weekday mean, four models of Spark's library and boosted trees.
+
+    Every segment with training rows has all six, also where nothing could be predicted.
+    """
+    rows = model_rows(spark, source_dir)
+    train, test = _train(rows), rows.where(F.col("split") == "test")
+    keep = ["segment", LABEL]
+    predicted = (holdout_predictions(spark, source_dir, rows).select(*keep, F.lit("boosted_trees").alias("method"), "prediction")
+                 .unionByName(predict_weekday_mean(test, train).select(*keep, F.lit("weekday_mean").alias("method"), "prediction")))
+    segments = [r["segment"] for r in train.select("segment").distinct().collect()]  # one or two
+    for segment in segments:
+        own = F.col("segment") == segment
+        predicted = predicted.unionByName(
+            comparison.predict_by_method(train.where(own), test.where(own), FEATURE_COLUMNS, LABEL, keep))
+    predicted = write_table(predicted, table_path(spark, "compared_predictions", source_dir))
+    methods = ["boosted_trees", "elastic_net", "lasso", "linear", "random_forest", "weekday_mean"]
+    every = train.select("segment").distinct().withColumn("method", F.explode(F.array(*map(F.lit, methods))))
+    error = F.abs(F.col(LABEL) - F.col("prediction"))
+    scores = predicted.groupBy("segment", "method").agg(
+        F.count("prediction").alias("test_rows"), (100 * F.avg(F.try_divide(error, F.col(LABEL)))).alias("mape"),
+        F.avg(error).alias("mae"))
+    place = F.row_number().over(Window.partitionBy("segment").orderBy(F.asc_nulls_last("mape"), "method"))
+    return (every.join(scores, ["segment", "method"], "left")
+            .select(F.col("segment").cast("int"), "method", F.coalesce("test_rows", F.lit(0)).cast("long").alias("test_rows"),
+                    "mape", "mae", place.alias("place")))
+
+
 def grid_search(spark: SparkSession, source_dir: str, rows: DataFrame) -> DataFrame:
     """The written grid-search table over ``rows`` (see ``holdout_grid_search``)."""
     fit_groups, seen = [], set()
@@ -229,6 +263,7 @@ def feature_elimination(spark: SparkSession, source_dir: str) -> DataFrame:
 JOBS = [
     "fit_boosted_trees",
     "predict_holdout",
+    "model_comparison",
     "holdout_grid_search",
     "best_grid_candidate",
     "random_search_cv",

@@ -5,6 +5,10 @@ so do most of its rarest words, which tell an answer from mere boilerplate. The
 of all passages therefore serve as an index: every document is looked up word by word, and
 wherever enough rare words of one passage meet, the text there is read. What the index leaves
 out can't meet the definition, however many passages there are and however short they are.
+
+Reworded passages, with parts in another order or many words replaced, are looked for in a
+latent space of the passages (see ``latent``). Stretches close to a passage there count if
+they keep some of its order and most of its rarest words, which stand for the answer.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.batches import bound_batches, keyed_text
 from demandcast.llm.byte_windows import WindowHasher
+from demandcast.llm.latent import LatentSearch, decompose
 
 #: Words are counted in so many buckets.
 BUCKETS = 1 << 16
@@ -27,6 +32,9 @@ BUCKETS = 1 << 16
 COMMON = 1e-3
 #: Benchmark passages that are searched for in one pass over the corpus.
 AT_ONCE = 5_000
+#: What a reworded passage needs: closeness in the latent space, the share of a stretch's
+#: weight on words of any passage, of the item's words in order, and of its rarest third.
+COSINE, FAMILIAR, IN_ORDER, ANSWER = 0.6, 0.3, 0.35, 0.6
 _BYTES_AT_ONCE = 1 << 21
 #: Found rare words that are sorted together; more are split by document.
 _HITS_AT_ONCE = 1 << 22
@@ -87,6 +95,18 @@ def word_weights(texts: DataFrame) -> np.ndarray:
     return np.log1p(COMMON * max(1.0, counts.sum()) / np.maximum(counts, 0.5)).astype(np.float32)
 
 
+def passage_rows(items: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``words, weights`` for each row of ``text``: its buckets and their weighted counts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WindowHasher(_BYTES_AT_ONCE)
+        for batch in batches:
+            rows = [np.unique(_Words([text.encode()], hasher).buckets, return_counts=True) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([b.astype(np.int32) for b, _ in rows], pa.list_(pa.int32())),
+                 pa.array([(n * weights[b]).astype(np.float32) for b, n in rows], pa.list_(pa.float32()))], ["words", "weights"])
+    return items.select("text").mapInArrow(run, "words array<int>, weights array<float>")
+
+
 def common_words(item: list[bytes], text: list[bytes]) -> int:
     """Length of the longest common subsequence, one bit for each word of the item."""
     places: dict[bytes, int] = {}
@@ -102,22 +122,25 @@ def common_words(item: list[bytes], text: list[bytes]) -> int:
 class _Searcher:
     """Looks for a set of benchmark items in texts."""
 
-    def __init__(self, items: pd.DataFrame, weights: np.ndarray, overlap: float):
+    def __init__(self, items: pd.DataFrame, weights: np.ndarray, overlap: float, space: list[np.ndarray]):
         self.overlap, self.hasher = overlap, WindowHasher(2 * _BYTES_AT_ONCE)
         self.ids, self.words, self.rare = [], [], []
-        hashes, owners, places = [], [], []
+        hashes, owners, places, buckets, self.answer = [], [], [], [], []
         for item_id, text in zip(items["item_id"], items["text"]):
             found = _Words([text.encode()], self.hasher)
             if not (length := len(found.hashes)):
                 continue
             words = found.between(0, length)
-            rarest = np.argsort(-weights[found.buckets], kind="stable")[:max(1, length // 4)]
+            by_weight = np.argsort(-weights[found.buckets], kind="stable")
+            rarest = by_weight[:max(1, length // 4)]
             hashes.append(found.hashes[rarest])
             owners.append(np.full(len(rarest), len(self.ids)))
             places.append(rarest)
             self.ids.append(item_id)
             self.words.append(words)
             self.rare.append([words[i] for i in rarest])
+            self.answer.append({words[i] for i in by_weight[:max(4, length // 3)]})
+            buckets.append(found.buckets)
         joined = [np.concatenate(x) if x else np.zeros(0, dtype=np.int64) for x in (hashes, owners, places)]
         order = np.argsort(joined[0], kind="stable")
         self.hashes, self.owner, self.place = [x[order] for x in joined]
@@ -129,6 +152,7 @@ class _Searcher:
         self.need = np.array([max(1, ceil(overlap * len(x) - 1e-9)) for x in self.rare], dtype=np.int64)
         #: Stretches that begin within so many words of each other are read at once.
         self.step = np.maximum(1, self.length // 8)
+        self.latent = LatentSearch(buckets, weights, *space, COSINE, FAMILIAR)
 
     def search(self, ids: list, texts: list[bytes]) -> Iterator[tuple]:
         """``(doc_id, item_id, share of the item's words found in order)``."""
@@ -171,6 +195,16 @@ class _Searcher:
             share = common_words(self.words[item], own) / length
             if share >= self.overlap:
                 done[doc, item] = max(share, done.get((doc, item), 0))
+        for doc, item, begin, end in self.latent.search(words.buckets, words.first):
+            if (doc, item) in done:
+                continue
+            around = int(self.length[item]) // 4
+            own = words.between(max(int(words.first[doc]), begin - around), min(int(words.first[doc + 1]), end + around))
+            if len(self.answer[item].intersection(own)) < ANSWER * len(self.answer[item]):
+                continue
+            share = common_words(self.words[item], own) / len(self.words[item])
+            if share >= IN_ORDER:
+                done[doc, item] = share
         for (doc, item), share in done.items():
             yield ids[doc], self.ids[item], share
 
@@ -181,9 +215,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: float = 0.7, id_c
 
     ``overlap`` is the share of the item's words that the document has in order, ``overlap``
     or more, within a stretch of about twice the item's length. As many of the item's
-    rarest words must be there. Items may have any length. Documents without a leak have no row. Null and empty texts and items hold
-    nothing; repeated rows give one row; other columns are ignored; an empty
-    benchmark gives an empty result.
+    rarest words must be there. Items may have any length. A reworded item counts with a
+    smaller share, from ``IN_ORDER`` on. Documents without a leak have no row. Null and empty
+    texts and items hold nothing; repeated rows give one row; other columns are ignored; an
+    empty benchmark gives an empty result.
 
     The benchmark is a query set: it is searched for in blocks of ``AT_ONCE`` items, each
     in one pass over the corpus without a shuffle of texts.
@@ -195,13 +230,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: float = 0.7, id_c
              .filter("text is not null").distinct())
     kinds = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}"
     weights = word_weights(texts)
+    *space, _ = decompose(passage_rows(items, weights))
     blocks = -(-items.count() // AT_ONCE) or 1
     found = None
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toPandas()
 
         def run(batches: Iterator[pa.RecordBatch], rows=rows) -> Iterator[pa.RecordBatch]:
-            searcher = _Searcher(rows, weights, overlap)
+            searcher = _Searcher(rows, weights, overlap, space)
             for batch in batches:
                 for ids, group in _groups(batch):
                     if hits := list(searcher.search(ids, group)):

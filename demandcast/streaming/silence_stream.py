@@ -30,10 +30,10 @@ RESUMED = "state string, branch_id long, last_received_at timestamp, resumed_at
 
 
 def prompt_rows(raw: DataFrame) -> DataFrame:
-    """``state, branch_id, received_at`` of valid rows of known branches that arrived within
+    """``state, branch_id, received_at`` (repeats included) of valid rows of known branches that arrived within
     ``PROMPT_DAYS`` days of their date, never before it."""
     days = F.datediff(utc_date("received_at"), "application_date")
-    return branch_rows(normalised_valid_rows(raw)).where(days.between(0, PROMPT_DAYS)).select(*BRANCH, "received_at").distinct()
+    return branch_rows(normalised_valid_rows(raw)).where(days.between(0, PROMPT_DAYS)).select(*BRANCH, "received_at")
 
 
 def _stored(spark: SparkSession, root: str, table: str, batch_id: int, schema: str) -> DataFrame:
@@ -46,14 +46,14 @@ def watch_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Raise the alarms that one micro-batch brings to light."""
     spark = batch.sparkSession
     seen = _stored(spark, root, "seen", batch_id - 1, SEEN)
-    rows = (seen.unionByName(prompt_rows(batch).withColumn("raised", F.lit(False)))
-            .groupBy(*BRANCH, "received_at").agg(F.max("raised").alias("raised")))
-    clock = rows.agg(F.max("received_at").alias("clock"))
+    every = seen.unionByName(prompt_rows(batch).withColumn("raised", F.lit(False)))
+    rows = every.groupBy(*BRANCH, "received_at").agg(F.max("raised").alias("raised"))
+    clock = every.agg(F.max("received_at").alias("clock"))
     following = F.lead("received_at").over(Window.partitionBy(*BRANCH).orderBy("received_at"))
     alarm_at = F.col("received_at") + F.expr(f"INTERVAL {SILENCE} HOURS")
     silent = F.col("alarm_at") < F.coalesce("resumed_at", "clock")
     timeline = (rows.withColumns({"resumed_at": following, "alarm_at": alarm_at}).crossJoin(F.broadcast(clock))  # one row
-                .withColumn("silent", silent).persist())
+                .withColumn("silent", silent).where("silent OR resumed_at IS NULL").persist())
     try:
         tables = {
             "alarms": timeline.where("silent AND NOT raised").select(*BRANCH, F.col("received_at").alias("last_received_at"), "alarm_at"),
@@ -68,7 +68,7 @@ def watch_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 
 def start_silence_watch(spark: SparkSession, landing: str, root: str, checkpoint: str, available_now: bool = True,
-                        files_per_trigger: int = 1) -> StreamingQuery:
+                        files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the watch over the landing folder, whose files come in order of ``received_at``.
     Its tables lie under ``root``."""
     writer = (read_history_stream(spark, landing, files_per_trigger).writeStream

@@ -21,6 +21,13 @@ def batches(folder):
     return sum(name.isdigit() for name in os.listdir(f"{folder}/checkpoint/commits"))
 
 
+def test_totals_in_one_batch(spark, tmp_path):
+    history_stream.start_daily_totals(spark, landed(spark, tmp_path), f"{tmp_path}/clean", f"{tmp_path}/quarantine", f"{tmp_path}/totals",
+                                      f"{tmp_path}/checkpoint").awaitTermination()
+    assert batches(tmp_path) == 1
+    assert history_stream.read_totals_table(spark, f"{tmp_path}/totals").count() == 10
+
+
 def test_silence_watch_in_one_batch(spark, tmp_path):
     silence_stream.start_silence_watch(spark, landed(spark, tmp_path), f"{tmp_path}/tables", f"{tmp_path}/checkpoint").awaitTermination()
     assert batches(tmp_path) == 1

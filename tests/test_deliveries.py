@@ -105,3 +105,9 @@ def test_every_value_can_be_split_at():
     y = (x[:, 0] > 411).astype(float)
     _, trees, _ = fit(x, y, BoostParams(max_depth=1, n_trees=1))
     assert trees[0].threshold[0] == 411.5
+
+
+def test_current_rows_are_sorted_once(spark, small_dir, capsys):
+    hist.keep_current_rows(normalised_valid_rows(read_applications(spark, small_dir))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Sort [") == 1 and plan.count("Exchange ") == 1

@@ -21,6 +21,14 @@ def batches(folder):
     return sum(name.isdigit() for name in os.listdir(f"{folder}/checkpoint/commits"))
 
 
+@pytest.mark.parametrize("limit, expected", [({}, 1), ({"files_per_trigger": 1}, FILES)])
+def test_history_batches(spark, tmp_path, limit, expected):
+    landing, clean = landed(spark, tmp_path), f"{tmp_path}/clean"
+    history_stream.start_history_ingest(spark, landing, clean, f"{tmp_path}/quarantine", f"{tmp_path}/checkpoint", **limit).awaitTermination()
+    assert batches(tmp_path) == expected
+    assert sorted(r.case_count for r in history_stream.read_clean_table(spark, clean).collect()) == list(range(1, 11))
+
+
 def test_totals_in_one_batch(spark, tmp_path):
     history_stream.start_daily_totals(spark, landed(spark, tmp_path), f"{tmp_path}/clean", f"{tmp_path}/quarantine", f"{tmp_path}/totals",
                                       f"{tmp_path}/checkpoint").awaitTermination()

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from statistics import median
 
 import numpy as np
 import pandas as pd
@@ -68,45 +69,86 @@ def branch_forecast(forecast: DataFrame, branches: DataFrame, clean: DataFrame)
                     (F.col("national_count") * share).alias("case_count")))
 
 
-def cut_levels(counts: np.ndarray, shortest: int = 8) -> list[int]:
-    """Where each level of a series starts, at the lowest cost: the distances from each
+def cut_all_levels(series: list[np.ndarray], shortest: int = 8) -> list[list[int]]:
+    """Where each level of every series starts, at the lowest cost: the distances from each
     level's median, and a penalty for every level after the first. Ties go to fewer levels,
-    then to earlier starts."""
-    n = len(counts)
-    steps = np.sort(np.abs(np.diff(counts)))
-    penalty = max(1, 10 * int(steps[(len(steps) - 1) // 2])) if n > 1 else 1
-    cost = np.zeros((n + 1, n + 1), dtype=np.int64)  # of the level from i up to j
-    for length in range(shortest, n + 1):
-        levels = np.lib.stride_tricks.sliding_window_view(counts, length)
-        middle = np.partition(levels, (length - 1) // 2, axis=1)[:, [(length - 1) // 2]]
-        i = np.arange(n - length + 1)
-        cost[i, i + length] = np.abs(levels - middle).sum(axis=1)
-    best: dict[int, tuple] = {n: (0, 0, [])}
-    for i in range(n - shortest, -1, -1):
-        ends = [j for j in range(i + shortest, n + 1) if j in best]
-        best[i] = min((int(cost[i, j]) + best[j][0] + penalty * (j < n), 1 + best[j][1], [i, *best[j][2]]) for j in ends)
-    return best[0][2] if n >= 2 * shortest else [0]
+    then to earlier starts.
+
+    The median is the value with the least distances, so the lowest cost from any week on is
+    kept for each value that the level could have. That takes a step for each week, for all
+    series at once.
+    """
+    width = max(map(len, series))
+    counts = np.zeros((len(series), width), dtype=np.int64)
+    penalty = np.ones(len(series), dtype=np.int64)
+    for k, one in enumerate(series):  # aligned at their ends
+        counts[k, width - len(one):] = one
+        if len(one) > 1:
+            penalty[k] = max(1, 10 * int(np.sort(np.abs(np.diff(one)))[(len(one) - 2) // 2]))
+    # Costs count in units of more than the number of levels, which is added to settle ties.
+    unit, never = width + 1, 2 ** 62
+    if 12 * width * unit * int(np.abs(counts).max()) >= never:  # Python's integers don't overflow
+        counts, penalty, never = counts.astype(object), penalty.astype(object), never ** 4
+    apart = np.zeros((len(series), width + 1, width), dtype=counts.dtype)  # up to each week, from each value
+    np.cumsum(np.abs(counts[:, :, None] - counts[:, None, :]) * unit, axis=1, out=apart[:, 1:])
+    best = np.full((len(series), width + 1), never, dtype=counts.dtype)  # of a level that starts there and all after it
+    after = best.copy()  # of what follows a level that ends there
+    after[:, width] = 0
+    lowest = np.full((len(series), width), never, dtype=counts.dtype)
+    for start in range(width - shortest, -1, -1):
+        end = start + shortest
+        lowest = np.minimum(lowest, apart[:, end] + after[:, [end]])
+        best[:, start] = (lowest - apart[:, start]).min(axis=1) + 1
+        after[:, start] = best[:, start] + penalty * unit
+    starts = [[0] for _ in series]
+    at = np.array([width - len(one) for one in series])
+    left = np.array([k for k, one in enumerate(series) if len(one) >= 2 * shortest], dtype=int)
+    while len(left):
+        here = at[left]
+        whole = (apart[left] - apart[left, here][:, None]).min(axis=2) + after[left] + 1
+        ends = (whole == best[left, here][:, None]) & (np.arange(width + 1) >= here[:, None] + shortest)
+        at[left] = ends.argmax(axis=1)
+        left = left[at[left] < width]
+        for k in left:
+            starts[k].append(int(at[k]) - width + len(series[k]))
+    return starts
+
+
+def cut_levels(counts: np.ndarray, shortest: int = 8) -> list[int]:
+    """Where each level of one series starts (see ``cut_all_levels``)."""
+    return cut_all_levels([counts], shortest)[0]
 
 
 def level_shifts(clean: DataFrame) -> DataFrame:
     """The lasting levels of each branch's weekly cases, with the weeks that they cover.
 
-    One task handles one branch's weeks at a time, some hundreds at most.
+    A branch's weeks, some hundreds at most, are one row, and many branches are cut at once.
     """
-    week = F.date_sub(F.col("application_date"), weekday("application_date")).alias("week")
+    week = F.unix_date(F.date_sub(F.col("application_date"), weekday("application_date"))).alias("week")
     weeks = branch_rows(clean).groupBy(*BRANCH, week).agg(F.sum("case_count").alias("cases"))
+    series = (weeks.groupBy(*BRANCH).agg(F.array_sort(F.collect_list(F.struct("week", "cases"))).alias("_weeks"))
+              .select(*BRANCH, F.col("_weeks.week").alias("weeks"), F.col("_weeks.cases").alias("cases")))
+
+    def levels(some: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for state, branch, weeks, cases, starts in zip(
+                some["state"], some["branch_id"], some["weeks"], some["cases"], cut_all_levels(list(some["cases"]))):
+            for level, (start, end) in enumerate(zip(starts, [*starts[1:], len(cases)]), 1):
+                out.append((state, branch, level, weeks[start], weeks[end - 1], end - start, float(median(cases[start:end].tolist()))))
+        return pd.DataFrame(out, columns=["state", "branch_id", "level", "first_week", "last_week", "weeks", "median_cases"])
 
-    def run(branch: pd.DataFrame) -> pd.DataFrame:
-        branch = branch.sort_values("week")
-        counts = branch["cases"].to_numpy(dtype=np.int64)
-        starts = cut_levels(counts)
-        ends = [*starts[1:], len(counts)]
-        return pd.DataFrame({
-            "state": branch["state"].iloc[0], "branch_id": branch["branch_id"].iloc[0], "level": range(1, len(starts) + 1),
-            "first_week": branch["week"].iloc[starts].to_numpy(), "last_week": branch["week"].iloc[[e - 1 for e in ends]].to_numpy(),
-            "weeks": [e - s for s, e in zip(starts, ends)], "median_cases": [float(np.median(counts[s:e])) for s, e in zip(starts, ends)]})
-    return weeks.groupBy(*BRANCH).applyInPandas(
-        run, "state string, branch_id long, level int, first_week date, last_week date, weeks long, median_cases double")
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch.iloc[batch["cases"].str.len().argsort()]  # series of like length together
+            start = 0
+            while start < len(batch):
+                # The table of distances has the square of the longest series' weeks for each.
+                longest = batch["cases"].iloc[min(start + 255, len(batch) - 1)]
+                end = start + min(256, max(1, 4_000_000 // len(longest) ** 2))
+                yield levels(batch.iloc[start:end])
+                start = end
+    found = series.mapInPandas(run, "state string, branch_id long, level int, first_week int, last_week int, weeks long, median_cases double")
+    return found.withColumns({c: F.date_from_unix_date(c) for c in ("first_week", "last_week")})
 
 
 def _median(values: Column) -> Column:

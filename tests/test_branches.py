@@ -98,3 +98,18 @@ def test_branch_jobs_over_tables(spark, small_dir):
     off = forecast.groupBy("application_date").agg(F.sum("case_count").alias("s"), F.first("national_count").alias("n")).where("abs(s - n) > 1e-6")
     assert forecast.count() > 0 and off.count() == 0
     assert branch_jobs.level_shifts(spark, small_dir).where("weeks < 8 and level > 1").count() == 0
+
+
+def test_series_are_cut_alike_alone_and_together():
+    rng = np.random.default_rng(3)
+    series = [rng.integers(0, 9, n) + 40 * (np.arange(n) > n // 2) for n in (1, 7, 15, 16, 40, 90)]
+    series.append(np.repeat([2 ** 55, 2 ** 56], 10))
+    together = branches.cut_all_levels(series)
+    assert together == [branches.cut_levels(one) for one in series]
+    assert together[-2:] == [[0, 46], [0, 10]]
+
+
+@pytest.mark.parametrize("job", [branch_jobs.level_shifts])
+def test_history_is_shuffled_once(spark, small_dir, capsys, job):
+    job(spark, small_dir).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1

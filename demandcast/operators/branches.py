@@ -31,14 +31,18 @@ def branch_rows(clean: DataFrame) -> DataFrame:
 
 def weekday_rates(clean: DataFrame, recent_days: int = 91) -> DataFrame:
     """Mean count of each branch and ``weekday``, and of the branch as a whole (weekday
-    NULL), over the last ``recent_days`` of its own history where it reported then."""
-    rows = clean.where(F.col("segment") == 1)
-    last = rows.groupBy(*BRANCH).agg(F.date_sub(F.max("application_date"), recent_days).alias("_since"))
-    value = F.when(F.col("application_date") > F.col("_since"), F.col("case_count"))
-    dated = rows.join(last, BRANCH).withColumn("weekday", weekday("application_date"))
-    mean = F.coalesce(F.avg(value), F.avg("case_count")).alias("rate")
-    return dated.groupBy(*BRANCH, "weekday").agg(mean).unionByName(
-        dated.groupBy(*BRANCH).agg(mean).withColumn("weekday", F.lit(None).cast("int")))
+    NULL), over the last ``recent_days`` of its own history where it reported then.
+
+    The history is read once: its sums by branch and weekday are stored, and the rest follows
+    from them."""
+    last = F.max("application_date").over(Window.partitionBy(*BRANCH))
+    recent = F.when(F.col("application_date") > F.date_sub(last, recent_days), F.col("case_count"))
+    sums = (clean.where(F.col("segment") == 1).select(*BRANCH, weekday("application_date").alias("weekday"), "case_count", recent.alias("_recent"))
+            .groupBy(*BRANCH, "weekday").agg(*[f(c).alias(f"{name}{c}") for c in ("case_count", "_recent") for name, f in (("n_", F.count), ("s_", F.sum))])
+            .checkpoint())
+    mean = F.coalesce(*[F.try_divide(F.sum(f"s_{c}"), F.sum(f"n_{c}")) for c in ("_recent", "case_count")]).alias("rate")
+    return sums.groupBy(*BRANCH, "weekday").agg(mean).unionByName(
+        sums.groupBy(*BRANCH).agg(mean).withColumn("weekday", F.lit(None).cast("int")))
 
 
 def branch_forecast(forecast: DataFrame, branches: DataFrame, clean: DataFrame) -> DataFrame:

@@ -113,3 +113,13 @@ def test_series_are_cut_alike_alone_and_together():
 def test_history_is_shuffled_once(spark, small_dir, capsys, job):
     job(spark, small_dir).explain()
     assert capsys.readouterr().out.count("Exchange ") == 1
+
+
+def test_rates_read_the_history_once(spark, capsys):
+    counts = {("GOA", 1, dt.date(2018, 1, 1) + dt.timedelta(days=d)): d for d in range(200)}
+    rates = branches.weekday_rates(history(spark, counts))
+    rates.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Window" not in plan  # it starts from stored sums
+    found = {r.weekday: r.rate for r in rates.collect()}
+    assert found[None] == np.mean(range(109, 200)) and found[0] == np.mean(range(112, 200, 7))

@@ -111,3 +111,11 @@ def test_current_rows_are_sorted_once(spark, small_dir, capsys):
     hist.keep_current_rows(normalised_valid_rows(read_applications(spark, small_dir))).explain()
     plan = capsys.readouterr().out
     assert plan.count("Sort [") == 1 and plan.count("Exchange ") == 1
+
+
+def test_csv_files_are_parsed_once(spark, tmp_path):
+    with open(f"{tmp_path}/a.csv", "w") as file:  # made up, with a broken second line
+        file.write("state,zone,segment,branch_id,case_count,application_date,received_at\nGOA,,1,2,3,2018-01-01,2018-01-02T00:00:00Z\nGOA,,x\n")
+    rows, malformed = read_applications_csv(spark, f"{tmp_path}/a.csv", f"{tmp_path}/rows")
+    assert all(name.endswith(".parquet") for part in (rows, malformed) for name in part.inputFiles())
+    assert (rows.count(), malformed.count()) == (1, 1)

@@ -13,7 +13,7 @@ from statistics import median
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.dates import weekday
@@ -155,30 +155,58 @@ def level_shifts(clean: DataFrame) -> DataFrame:
     return found.withColumns({c: F.date_from_unix_date(c) for c in ("first_week", "last_week")})
 
 
-def _median(values: Column) -> Column:
-    """Of an array's values; the mean of the middle two if their number is even."""
-    def middle(ordered: Column) -> Column:
-        n = F.size(ordered)
-        return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / F.lit(2.0)
-    return F.transform(F.array(F.sort_array(values)), middle)[0]
+def _middle(values: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The median of the ``n`` least values of each row; the mean of the middle two if ``n`` is even."""
+    values, row = np.sort(values, axis=1), np.arange(len(values))
+    return (values[row, (n - 1) // 2] + values[row, n // 2]) / 2
 
 
 def unusual_counts(clean: DataFrame, days: int = 56, least: int = 5, times: int = 8) -> DataFrame:
     """Rows whose count is more than ``times`` the usual spread away from the median of the
     same unit's and weekday's other counts within ``days`` days, of which there must be
-    ``least``. Rows that don't name their unit are left out."""
+    ``least``. Rows that don't name their unit are left out.
+
+    A unit's days are one row, and many units are compared at once.
+    """
     unit = ["segment", *BRANCH]
-    order = Window.partitionBy(*unit, "_weekday").orderBy("_day")
-    near = F.concat(F.collect_list("case_count").over(order.rangeBetween(-days, -1)),
-                    F.collect_list("case_count").over(order.rangeBetween(1, days)))
-    rows = (clean.where((F.col("segment") != 1) | has_branch())
-            .withColumns({"_weekday": weekday("application_date"), "_day": F.unix_date("application_date")})
-            .withColumn("_near", near).where(F.size("_near") >= least)
-            .withColumn("usual_count", _median(F.col("_near"))))
-    apart = _median(F.transform("_near", lambda x: F.abs(x - F.col("usual_count"))))
-    return (rows.withColumn("spread", F.greatest(F.lit(1.0), F.sqrt("usual_count"), apart))
-            .where(F.abs(F.col("case_count") - F.col("usual_count")) > times * F.col("spread"))
-            .select("application_date", *unit, "case_count", F.size("_near").cast("long").alias("neighbours"), "usual_count", "spread"))
+    series = (clean.where((F.col("segment") != 1) | has_branch())
+              .groupBy(*unit).agg(F.collect_list(F.struct(F.unix_date("application_date").alias("day"), "case_count")).alias("_days"))
+              .select(*unit, F.col("_days.day").alias("days"), F.col("_days.case_count").alias("counts")))
+
+    def unusual(some: pd.DataFrame) -> pd.DataFrame:
+        of = np.repeat(np.arange(len(some)), some["days"].str.len())
+        day, count = np.concatenate(list(some["days"])).astype(np.int64), np.concatenate(list(some["counts"]))
+        order = np.lexsort((day, day % 7, of))
+        of, day, count = of[order], day[order], count[order]
+        near = []
+        for step in range(1, len(day)):
+            apart = day[step:] - day[:-step]
+            met = (of[step:] == of[:-step]) & (apart % 7 == 0) & (apart >= 0) & (apart <= days)
+            if not met.any():
+                break
+            met &= apart > 0
+            for mine, other in ((slice(step, None), slice(None, -step)), (slice(None, -step), slice(step, None))):
+                column = np.full(len(day), np.inf)
+                column[mine] = np.where(met, count[other], np.inf)
+                near.append(column)
+        near = np.stack(near, axis=1) if near else np.full((len(day), 1), np.inf)
+        n = np.isfinite(near).sum(axis=1)
+        kept = np.flatnonzero(n >= least)
+        usual = _middle(near[kept], n[kept])
+        spread = np.maximum(1, np.sqrt(usual))
+        far = np.abs(count[kept] - usual) > times * spread  # the neighbours' own spread can only add to it
+        kept, usual, spread = kept[far], usual[far], spread[far]
+        spread = np.maximum(spread, _middle(np.abs(near[kept] - usual[:, None]), n[kept]))
+        far = np.abs(count[kept] - usual) > times * spread
+        kept = kept[far]
+        return some[unit].iloc[of[kept]].assign(day=day[kept], case_count=count[kept], neighbours=n[kept], usual_count=usual[far], spread=spread[far])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 100):
+                yield unusual(batch.iloc[start:start + 100])
+    found = series.mapInPandas(run, "segment int, state string, branch_id long, day int, case_count long, neighbours long, usual_count double, spread double")
+    return found.select(F.date_from_unix_date("day").alias("application_date"), *unit, "case_count", "neighbours", "usual_count", "spread")
 
 
 def weekly_profiles(clean: DataFrame) -> DataFrame:

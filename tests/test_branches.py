@@ -109,7 +109,7 @@ def test_series_are_cut_alike_alone_and_together():
     assert together[-2:] == [[0, 46], [0, 10]]
 
 
-@pytest.mark.parametrize("job", [branch_jobs.level_shifts])
+@pytest.mark.parametrize("job", [branch_jobs.level_shifts, branch_jobs.unusual_counts])
 def test_history_is_shuffled_once(spark, small_dir, capsys, job):
     job(spark, small_dir).explain()
     assert capsys.readouterr().out.count("Exchange ") == 1

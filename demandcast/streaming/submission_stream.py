@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from demandcast.operators import competition as comp
 from demandcast.schemas import FORECAST_ROWS, SUBMISSIONS
+from demandcast.sources.tables import stream_table
 
 BUCKET = "bucket"
 
@@ -49,14 +50,11 @@ def _stored_schema(schema: T.StructType) -> T.StructType:
 
 
 def read_events(spark: SparkSession, submissions_landing: str, rows_landing: str,
-                files_per_trigger: int = 1) -> DataFrame:
-    """Both landing folders as one stream, with ``kind`` naming the source."""
-    subs = (spark.readStream.schema(SUBMISSIONS).option("maxFilesPerTrigger", files_per_trigger)
-            .option("recursiveFileLookup", "true").parquet(submissions_landing)
-            .withColumn("kind", F.lit("submission")))
-    rows = (spark.readStream.schema(FORECAST_ROWS).option("maxFilesPerTrigger", files_per_trigger)
-            .option("recursiveFileLookup", "true").parquet(rows_landing)
-            .withColumn("kind", F.lit("row")))
+                files_per_trigger: int | None = None) -> DataFrame:
+    """Both landing folders as one stream, with ``kind`` naming the source. A micro-batch
+    takes all files that have landed, or ``files_per_trigger`` of each folder."""
+    subs = stream_table(spark, submissions_landing, SUBMISSIONS, files_per_trigger).withColumn("kind", F.lit("submission"))
+    rows = stream_table(spark, rows_landing, FORECAST_ROWS, files_per_trigger).withColumn("kind", F.lit("row"))
     return subs.unionByName(rows, allowMissingColumns=True)
 
 
@@ -137,7 +135,7 @@ class LeaderboardSink:
 
 def start_leaderboard(spark: SparkSession, submissions_landing: str, rows_landing: str,
                       sink: LeaderboardSink, checkpoint: str, available_now: bool = True,
-                      files_per_trigger: int = 1) -> StreamingQuery:
+                      files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the live leaderboard stream."""
     writer = (read_events(spark, submissions_landing, rows_landing, files_per_trigger)
               .writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint))

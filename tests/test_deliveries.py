@@ -51,6 +51,19 @@ def test_a_late_row_rewrites_one_partition(spark, small_dir):
     assert spark_rows(spark.read.schema(hist.STORED_SCHEMA).parquet(clean).select(*hist.CLEAN_COLUMNS)) == expected
 
 
+def test_stored_partitions_are_spread_over_all_tasks(spark, small_dir):
+    rows = normalised_valid_rows(read_applications(spark, small_dir))
+    assert hist.laid_out(rows).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_dates_are_checked_before_they_are_cast(spark):
+    # Made-up texts, all of which a cast alone takes for dates; only the first two are valid.
+    texts = ["2018-03-07", " 2018-3-7 ", "2018", "2018-03", "+2018-03-07", "2018-3-7T9", "2018-03-07 x", "2018-03-07\t"]
+    raw = spark.createDataFrame([(t, 1, 5, "GOA", "WEST", 1, None) for t in texts],
+                                "application_date string, segment int, branch_id long, state string, zone string, case_count long, received_at timestamp")
+    assert [str(r.application_date) for r in normalised_valid_rows(raw).collect()] == ["2018-03-07"] * 2
+
+
 def write_lines(spark, lines):
     path = folder(spark, "csv")
     spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(path)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from demandcast.operators import history as hist
 from demandcast.plans import history_jobs
+from demandcast.sources.history import normalised_valid_rows, read_applications
 
 EARLY, LATE = "2018-03-08 00:30:00", "2018-03-08 00:30:00.000001"
 
@@ -36,3 +37,8 @@ def test_the_daily_series_sorts_no_history(spark, small_dir, monkeypatch, capsys
     history_jobs.daily_series(spark, small_dir)
     plan = capsys.readouterr().out
     assert plan.count("Sort") == 0 and plan.count("Exchange ") == 1
+
+
+def test_unit_days_are_spread_over_all_tasks(spark, small_dir):
+    counts = hist.current_counts(normalised_valid_rows(read_applications(spark, small_dir)))
+    assert counts.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
